@@ -21,7 +21,7 @@ def path_date(key: str | Column) -> Column:
     key = F.col(key) if isinstance(key, str) else key
     candidates = F.regexp_extract_all(key, F.lit(_FOLDER_DATE), 1)
     dates = F.transform(candidates, lambda c: F.try_to_timestamp(c, F.lit("yyyy/MM/dd")).cast("date"))
-    return F.element_at(F.filter(dates, lambda d: d.isNotNull()), 1)
+    return F.try_element_at(F.filter(dates, lambda d: d.isNotNull()), F.lit(1))
 
 
 def file_version_history(files: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def upserted_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trusted_rows(spark: SparkSession, folder: str, transform_ts: str = DEFAULT_TRANSFORM_TS) -> DataFrame:
-    """Trusted rows T: upserted raw rows with cleaned text."""
-    return to_trusted(upserted_raw_rows(spark, folder), transform_ts)
+    """Trusted rows T: upserted raw rows with cleaned text, in trusted-layer columns."""
+    return to_trusted(upserted_raw_rows(spark, folder).drop("landing_file"), transform_ts)
 
 
 def star_of(spark: SparkSession, folder: str, null_safe: bool = False) -> Star:
@@ -288,7 +288,7 @@ def raw_upsert_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.read_upserted(spark, table_dir)
 
 
-def star_row_counts_written(spark: SparkSession, folder: str) -> DataFrame:
+def written_star_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the star over T, as written."""
     root = new_work_dir(spark, "star")
     write_star(star_of(spark, folder).tables(), root)

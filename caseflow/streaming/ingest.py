@@ -117,6 +117,21 @@ def start_raw_sink(rows: DataFrame, out_dir: str, checkpoint_dir: str, once: boo
     return writer.start()
 
 
+RAW_SINK_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in RAW_COLUMNS]
+    + [StructField("landing_file", StringType()), StructField("landed_at", TimestampType())]
+)
+
+
+def raw_table_stream(spark: SparkSession, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the rows the raw sink committed, read through the sink's log, so
+    downstream aggregates see exactly what was ingested, once."""
+    reader = spark.readStream.schema(RAW_SINK_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(out_dir)
+
+
 def read_raw_sink(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows committed by the streaming raw sink, read through its log."""
     return spark.read.parquet(out_dir).select(*RAW_COLUMNS)
