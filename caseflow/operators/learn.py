@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,16 +61,17 @@ def case_type_training_rows(trusted: DataFrame) -> DataFrame:
     )
 
 
-def train_case_type_model(train: DataFrame, features: int = 1 << 18) -> PipelineModel:
-    """Words of the letter, hashed term frequencies weighted by IDF, and multinomial
-    logistic regression. Labels are indexed from the training rows only."""
+def train_case_type_model(train: DataFrame, vocabulary: int = 1 << 18) -> PipelineModel:
+    """Words of the letter counted over a vocabulary of at most ``vocabulary`` words seen
+    in two or more letters, and multinomial naive Bayes. Both are single distributed
+    passes; only the bounded vocabulary and the per-class word weights reach the driver.
+    Labels are indexed from the training rows only."""
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol=TYPE, outputCol="label", stringOrderType="alphabetAsc"),
             RegexTokenizer(inputCol=PROMPT, outputCol="words", pattern=r"[^\p{L}\p{M}]+", minTokenLength=3),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+            CountVectorizer(inputCol="words", outputCol="features", minDF=2, vocabSize=vocabulary),
+            NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial"),
         ]
     )
     return pipeline.fit(train)

@@ -50,6 +50,10 @@ def materialize_small(df: DataFrame) -> DataFrame:
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise. Lost cache blocks
     are recomputed from lineage, so an executor loss is survived.
     """
+    from pyspark import StorageLevel
+
+    if df.storageLevel != StorageLevel(False, False, False, False, 1):
+        return df  # the same plan is already cached and measured
     cached = df.persist()
     cached.count()
     return cached
