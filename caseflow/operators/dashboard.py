@@ -282,3 +282,11 @@ def top_terms_by_type(trusted: DataFrame, k: int = 20, min_length: int = 4) -> D
     ).where(F.length("term") >= min_length)
     top = top_k(count_rows(words, [TYPE, "term"], "occurrences"), "term", "occurrences", k, [TYPE])
     return top.select(TYPE, "rank", "term", "occurrences")
+
+
+def agency_reply_rate(trusted: DataFrame) -> DataFrame:
+    """Per non-null agency: cases, cases with a reply text, and the share replied."""
+    per_agency = trusted.where(F.col(AGENCY).isNotNull()).groupBy(AGENCY).agg(
+        F.count(F.lit(1)).alias("cases"), F.count_if(F.col("completion").isNotNull()).alias("replied")
+    )
+    return per_agency.withColumn("reply_rate", F.col("replied") / F.col("cases"))

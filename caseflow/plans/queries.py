@@ -426,3 +426,13 @@ def agency_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def case_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     model_path = posixpath.join(new_work_dir(spark, "case_type_model"), "model")
     return learn.case_type_classifier(trusted_rows(spark, folder), model_path)
+
+
+def landing_csv_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files held as bytes that are rejected whole, with the reason."""
+    return csv_bytes.rejected_files(csv_bytes.csv_records(tables.landing_blobs(spark, folder)))
+
+
+def agency_reply_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each agency's cases carry a reply."""
+    return dashboard.agency_reply_rate(trusted_rows(spark, folder))
