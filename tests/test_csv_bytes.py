@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from caseflow.sources import csv_bytes
 
 LANDED = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -73,3 +75,38 @@ def test_missing_required_columns_are_named_in_order(spark):
     row = csv_bytes.schema_check(csv_bytes.csv_records(df)).first()
     assert row["missing_required"] == ["tipo_manifestacao", "assunto", "prompt_safety_issues", "response_safety_issues"]
     assert row["status"] == "rejected"
+
+
+def pandas_rows(key, content):
+    """Brute force: pandas' CSV reader with its default null tokens, or None when it
+    rejects the file."""
+    import io
+
+    import pandas as pd
+
+    from caseflow.schema import LANDING_COLUMNS
+
+    try:
+        frame = pd.read_csv(io.BytesIO(content), dtype=str, encoding="utf-8-sig")
+    except pd.errors.ParserError:
+        return None
+    rows = []
+    for record in frame.to_dict("records"):
+        rows.append(tuple([key] + [None if pd.isna(record.get(c)) else record.get(c) for c in LANDING_COLUMNS]))
+    return rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_landing_blobs_parse_like_pandas(spark, folders, scale):
+    from caseflow.sources import tables
+
+    blobs_df = tables.landing_blobs(spark, folders[scale])
+    expected = []
+    for r in blobs_df.collect():
+        parsed = pandas_rows(r["object_key"], bytes(r["content"]))
+        if parsed is not None:
+            expected.extend(parsed)
+    got = csv_bytes.landing_rows_from_records(csv_bytes.csv_records(blobs_df)).collect()
+    def norm(row):
+        return tuple(v.replace("\r\n", "\n") if isinstance(v, str) else v for v in row)
+    assert sorted(map(norm, map(tuple, got)), key=repr) == sorted(map(norm, expected), key=repr)
