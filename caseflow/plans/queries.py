@@ -103,10 +103,6 @@ def star_denormalize(spark: SparkSession, folder: str) -> DataFrame:
     return denormalized_rows(spark, folder)
 
 
-def star_row_counts_of_trusted(spark: SparkSession, folder: str) -> DataFrame:
-    return star_row_counts(star_of(spark, folder).tables())
-
-
 def fact_null_safe_keys(spark: SparkSession, folder: str) -> DataFrame:
     return star_of(spark, folder, null_safe=True).fato_manifestacoes
 

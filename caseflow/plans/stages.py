@@ -17,6 +17,7 @@ from caseflow.operators.profile import RAW_REPORT_SECTIONS, raw_quality_report,
 from caseflow.operators.star import build_dimensions, build_fact, star_row_counts
 from caseflow.schema import DIM_AGENCY, DIM_SAFETY, DIM_TIME, DIM_TYPE, FACT, TYPE
 from caseflow.session import use_utc
+from caseflow.sources.landing_csv import read_landing_csv
 from caseflow.sources.layers import read_layer, read_star, write_json_document, write_layer, write_star
 
 log = logging.getLogger(__name__)
@@ -97,3 +98,10 @@ def end_to_end_refresh(
         except Exception as exc:
             raise StageFailed(f"{name} stage failed; later stages were not run") from exc
     return refined_row_counts(spark, out_root)
+
+
+def refresh_from_csv(
+    spark: SparkSession, csv_path: str, out_root: str, run_ts: str, transform_ts: str
+) -> DataFrame:
+    """The end-to-end refresh fed by landing CSV files read in batch."""
+    return end_to_end_refresh(spark, read_landing_csv(spark, csv_path), out_root, run_ts, transform_ts)

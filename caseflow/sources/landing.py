@@ -21,24 +21,11 @@ def csv_rows(rows: DataFrame) -> DataFrame:
     return rows.where(is_csv_key("landing_file"))
 
 
-def file_versions(rows: DataFrame) -> DataFrame:
-    """Distinct (landing_file, landed_at) pairs: one per landed file version.
-
-    A partial aggregate over two columns, so the wide text columns are never read.
-    """
-    return rows.select("landing_file", "landed_at").distinct()
-
-
 def current_versions(rows: DataFrame) -> DataFrame:
     """The latest version of each landing file, as (landing_file, landed_at)."""
     return rows.groupBy("landing_file").agg(F.max("landed_at").alias("landed_at"))
 
 
-def first_versions(rows: DataFrame) -> DataFrame:
-    """The earliest version of each landing file, as (landing_file, landed_at)."""
-    return rows.groupBy("landing_file").agg(F.min("landed_at").alias("landed_at"))
-
-
 def rows_of_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Rows that belong to the given file versions, repeated rows kept.
 
@@ -54,9 +41,3 @@ def current_landing_rows(rows: DataFrame) -> DataFrame:
     """Rows of the latest version of every '.csv' landing file."""
     csv = csv_rows(rows)
     return rows_of_versions(csv, current_versions(csv))
-
-
-def earliest_landing_rows(rows: DataFrame) -> DataFrame:
-    """Rows of the first version of every '.csv' landing file."""
-    csv = csv_rows(rows)
-    return rows_of_versions(csv, first_versions(csv))

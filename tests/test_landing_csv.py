@@ -49,3 +49,19 @@ def test_a_record_longer_than_the_header_is_rejected(spark):
     path = write(folder, "wide.csv", HEADER + "a,b,c,d,e,f\r\na,b,c,d,e,f,g\r\n")
     with pytest.raises(MalformedCsvError, match="wide.csv"):
         read_landing_csv(spark, path)
+
+
+def test_refresh_from_csv(spark):
+    from caseflow.plans import stages
+
+    folder = local(new_work_dir(spark, "test_csv_refresh"))
+    path = write(
+        folder,
+        "cartas.csv",
+        HEADER + "denúncia ,Órgão A,s1,p,[],[]\r\nElogio,Órgão A,s2,p,['pii'],[]\r\n,Órgão B,s3,p,NA,[]\r\n",
+    )
+    out = new_work_dir(spark, "test_csv_refresh_out")
+    counts = dict(
+        map(tuple, stages.refresh_from_csv(spark, path, out, "2026-07-01T00:00:00+00:00", "2026-07-01T00:10:00+00:00").collect())
+    )
+    assert counts == {"dim_tipo": 3, "dim_orgao": 2, "dim_safety": 2, "dim_tempo": 1, "fato_manifestacoes": 3}
