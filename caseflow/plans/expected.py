@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, stating what each query returns.
+"""Expected results as DuckDB SQL, stating what each query returns.
 
 Each ``sql/<name>.sql`` file selects from the shared case chain in ``sql/chain.sql``
 (landing rows, raw and trusted rows, the star and its denormalised rows), written as
@@ -28,13 +28,13 @@ def with_chain(query: str, chain: str) -> str:
     return f"WITH {chain}\n{query}"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Complete DuckDB SQL for one query."""
     chain = (SQL_DIR / CHAIN_FILE).read_text(encoding="utf-8")
     return with_chain((SQL_DIR / f"{name}.sql").read_text(encoding="utf-8"), chain)
 
 
-def reference_sql_catalogue() -> dict[str, str]:
-    """Complete DuckDB SQL for every query that has a reference file."""
+def expected_sql_catalogue() -> dict[str, str]:
+    """Complete DuckDB SQL for every query that has an expected-result file."""
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.name != CHAIN_FILE)
-    return {name: reference_sql(name) for name in names}
+    return {name: expected_sql(name) for name in names}

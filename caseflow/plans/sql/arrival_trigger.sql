@@ -1,4 +1,4 @@
--- arrival_trigger: reference result for DuckDB over the shared case chain.
+-- arrival_trigger: expected result in DuckDB over the shared case chain.
 WITH records_flat AS (
   SELECT delivery_id, delivered_at, CAST(generate_subscripts(records, 1) AS INTEGER) AS position, unnest(records) AS r
   FROM (SELECT DISTINCT ON (delivery_id) * FROM arrival_events)

@@ -1,2 +1,2 @@
--- catalog_sql: reference result for DuckDB over the shared case chain.
+-- catalog_sql: expected result in DuckDB over the shared case chain.
 SELECT tipo_manifestacao, count(*) AS cases FROM fact JOIN dim_tipo USING (sk_tipo) GROUP BY tipo_manifestacao

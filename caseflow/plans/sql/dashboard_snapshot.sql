@@ -1,4 +1,4 @@
--- dashboard_snapshot: reference result for DuckDB over the shared case chain.
+-- dashboard_snapshot: expected result in DuckDB over the shared case chain.
 WITH tc AS (SELECT tipo_manifestacao AS item, count(*) AS n FROM d WHERE tipo_manifestacao IS NOT NULL GROUP BY 1),
 ag AS (
   SELECT 'Todos' AS filter, nome_orgao AS item, count(*) AS n FROM d WHERE nome_orgao IS NOT NULL GROUP BY nome_orgao

@@ -1,2 +1,2 @@
--- dim_agency: reference result for DuckDB over the shared case chain.
+-- dim_agency: expected result in DuckDB over the shared case chain.
 SELECT sk_orgao, nome_orgao FROM dim_orgao

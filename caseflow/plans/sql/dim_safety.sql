@@ -1,2 +1,2 @@
--- dim_safety: reference result for DuckDB over the shared case chain.
+-- dim_safety: expected result in DuckDB over the shared case chain.
 SELECT sk_safety, prompt_safety_issues_clean, response_safety_issues_clean FROM dim_safety

@@ -1,2 +1,2 @@
--- dim_type: reference result for DuckDB over the shared case chain.
+-- dim_type: expected result in DuckDB over the shared case chain.
 SELECT sk_tipo, tipo_manifestacao FROM dim_tipo

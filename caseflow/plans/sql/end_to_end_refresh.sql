@@ -1,4 +1,4 @@
--- end_to_end_refresh: reference result for DuckDB over the shared case chain.
+-- end_to_end_refresh: expected result in DuckDB over the shared case chain.
 SELECT 'dim_tipo' AS table_name, count(*) AS row_count FROM dim_tipo
 UNION ALL SELECT 'dim_orgao', count(*) FROM dim_orgao
 UNION ALL SELECT 'dim_safety', count(*) FROM dim_safety

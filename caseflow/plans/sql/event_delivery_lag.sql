@@ -1,4 +1,4 @@
--- event_delivery_lag: reference result for DuckDB over the shared case chain.
+-- event_delivery_lag: expected result in DuckDB over the shared case chain.
 SELECT delivery_id, CAST(len(records) AS INTEGER) AS records,
   list_min(list_transform(records, lambda r: r.event_time)) AS first_event_time,
   list_max(list_transform(records, lambda r: r.event_time)) AS last_event_time,

@@ -1,4 +1,4 @@
--- fact_null_safe_keys: reference result for DuckDB over the shared case chain.
+-- fact_null_safe_keys: expected result in DuckDB over the shared case chain.
 SELECT t.sk_tipo, o.sk_orgao, s.sk_safety, m.sk_tempo, r.assunto, 1 AS quantidade
 FROM trusted AS r
 LEFT JOIN dim_tipo AS t ON r.tipo_manifestacao IS NOT DISTINCT FROM t.tipo_manifestacao

@@ -1,4 +1,4 @@
--- file_version_diff: reference result for DuckDB over the shared case chain.
+-- file_version_diff: expected result in DuckDB over the shared case chain.
 WITH versions AS (
   SELECT landing_file, landed_at, count(*) AS n FROM case_submissions GROUP BY ALL
 ), pairs AS (

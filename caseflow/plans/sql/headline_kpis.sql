@@ -1,2 +1,2 @@
--- headline_kpis: reference result for DuckDB over the shared case chain.
+-- headline_kpis: expected result in DuckDB over the shared case chain.
 SELECT count(*) AS total_cases, count(DISTINCT tipo_manifestacao) AS types, count(DISTINCT nome_orgao) AS agencies FROM d

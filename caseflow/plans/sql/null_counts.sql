@@ -1,4 +1,4 @@
--- null_counts: reference result for DuckDB over the shared case chain.
+-- null_counts: expected result in DuckDB over the shared case chain.
 SELECT 'enhanced_prompt' AS column_name, 1 AS position, count(*) FILTER (WHERE enhanced_prompt IS NULL) AS nulls FROM raw_rows
 UNION ALL
 SELECT 'enhanced_completion' AS column_name, 2 AS position, count(*) FILTER (WHERE enhanced_completion IS NULL) AS nulls FROM raw_rows

@@ -1,4 +1,4 @@
--- null_token_census: reference result for DuckDB over the shared case chain.
+-- null_token_census: expected result in DuckDB over the shared case chain.
 SELECT 'enhanced_prompt' AS column_name, CASE WHEN enhanced_prompt IS NULL THEN '<null>' ELSE enhanced_prompt END AS token, count(*) AS rows FROM landing_text WHERE enhanced_prompt IS NULL OR enhanced_prompt IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') GROUP BY 2
 UNION ALL
 SELECT 'enhanced_completion' AS column_name, CASE WHEN enhanced_completion IS NULL THEN '<null>' ELSE enhanced_completion END AS token, count(*) AS rows FROM landing_text WHERE enhanced_completion IS NULL OR enhanced_completion IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') GROUP BY 2

@@ -1,4 +1,4 @@
--- raw_quality_report: reference result for DuckDB over the shared case chain.
+-- raw_quality_report: expected result in DuckDB over the shared case chain.
 SELECT 'timestamp' AS section, '' AS item, '2026-07-01T00:00:00.000000+00:00' AS value, 1 AS rank
 UNION ALL
 SELECT 'total_rows', '', CAST(count(*) AS VARCHAR), 1 FROM raw_rows

@@ -1,2 +1,2 @@
--- raw_stage: reference result for DuckDB over the shared case chain.
+-- raw_stage: expected result in DuckDB over the shared case chain.
 SELECT enhanced_prompt, enhanced_completion, assunto, completion, nome_orgao, prompt, tipo_manifestacao, prompt_safety_issues, response_safety_issues, _ingested_at, _source_file, prompt_safety_issues_clean, response_safety_issues_clean FROM raw_rows

@@ -1,4 +1,4 @@
--- star_integrity_check: reference result for DuckDB over the shared case chain.
+-- star_integrity_check: expected result in DuckDB over the shared case chain.
 SELECT 'dim_tipo' AS table_name, count(*) AS members, CAST(min(sk_tipo) AS INTEGER) AS min_key, CAST(max(sk_tipo) AS INTEGER) AS max_key,
   count(*) FILTER (WHERE sk_tipo NOT IN (SELECT sk_tipo FROM fact WHERE sk_tipo IS NOT NULL)) AS unreferenced_members,
   (SELECT count(*) FROM fact WHERE sk_tipo IS NULL) AS null_fact_keys

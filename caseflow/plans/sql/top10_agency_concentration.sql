@@ -1,4 +1,4 @@
--- top10_agency_concentration: reference result for DuckDB over the shared case chain.
+-- top10_agency_concentration: expected result in DuckDB over the shared case chain.
 WITH c AS (SELECT nome_orgao, count(*) AS n FROM d WHERE nome_orgao IS NOT NULL GROUP BY nome_orgao),
 r AS (SELECT n, row_number() OVER (ORDER BY n DESC, nome_orgao) AS rk FROM c)
 SELECT count(*) AS agencies, CAST(coalesce(sum(n), 0) AS BIGINT) AS cases,
