@@ -73,6 +73,9 @@ def refined_stage(spark: SparkSession, trusted: DataFrame, out_root: str, method
         write_layer(dims[name], posixpath.join(root, name))
     written = {name: read_layer(spark, posixpath.join(root, name)) for name in dims}
     write_layer(build_fact(trusted, written), posixpath.join(root, FACT))
+    # Counts of written Parquet tables come from file footers, not a rescan.
+    for row in refined_row_counts(spark, out_root).collect():
+        log.info("refined stage wrote %s: %d rows", row["table_name"], row["row_count"])
     return read_layer(spark, posixpath.join(root, FACT))
 
 
