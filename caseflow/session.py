@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +22,21 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep intermediate tables write below it, so the data
-    survives the loss of any executor. The setting is read from the session; a job never
-    falls back to a machine-local folder.
+    survives the loss of any executor. The setting is read from the session. Only a
+    session with a local master that lacks it gets a fresh folder of its own (all its
+    executors share that machine); on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            root = None
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
+        if not root and context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="caseflow-"))
+            root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
