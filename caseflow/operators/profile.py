@@ -16,7 +16,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from caseflow.functions import capitalize_first, clean_safety_tags, normalize_whitespace
-from caseflow.operators.ranking import count_rows, rank_by_count, top_k
+from caseflow.operators.ranking import count_rows, rank_by_count
 from caseflow.session import ship_with_tasks
 from caseflow.schema import (
     AGENCY,
@@ -93,32 +93,49 @@ def _scalar(spark, section: str, value: Column) -> DataFrame:
     return spark.range(1).select(*_report_rows(section, F.lit(""), value, F.lit(1)))
 
 
-def _distribution_section(df: DataFrame, column: str, section: str, keep_null: bool) -> DataFrame:
-    rows = df if keep_null else df.where(F.col(column).isNotNull())
-    named = F.coalesce(F.col(column), F.lit(NULL_GROUP_NAME)) if keep_null else F.col(column)
-    counts = rows.groupBy(named.alias("item")).agg(F.count(F.lit(1)).alias("n"))
-    ranked = counts.withColumn("rank", rank_by_count("n", "item"))
-    return ranked.select(*_report_rows(section, F.col("item"), F.col("n"), F.col("rank")))
+def _distribution_sections(df: DataFrame, specs: list[tuple[str, str, bool, int | None]]) -> list[DataFrame]:
+    """Distribution sections of several columns from one grouping-sets pass.
+
+    ``specs`` holds (column, section, keep_null, limit). A kept null group is named
+    'nan'; ``limit`` keeps only the largest groups.
+    """
+    columns = [c for c, _, _, _ in specs]
+    dist = distributions_with_nulls(df, columns)
+    sections = []
+    for column, section, keep_null, limit in specs:
+        rows = dist.where(F.col("column_name") == column)
+        if not keep_null:
+            rows = rows.where(F.col("value").isNotNull())
+        item = F.coalesce(F.col("value"), F.lit(NULL_GROUP_NAME)) if keep_null else F.col("value")
+        ranked = rows.select(item.alias("item"), "rows").withColumn("rank", rank_by_count("rows", "item"))
+        if limit is not None:
+            ranked = ranked.where(F.col("rank") <= limit)
+        sections.append(ranked.select(*_report_rows(section, F.col("item"), F.col("rows"), F.col("rank"))))
+    return sections
 
 
 def _shape_sections(df: DataFrame, timestamp_text: str, with_total_columns: bool) -> list[DataFrame]:
+    """Timestamp, row count, columns and null counts; rows and nulls from one aggregate."""
     spark = df.sparkSession
-    total = df.agg(F.count(F.lit(1)).alias("n")).select(
-        *_report_rows("total_rows", F.lit(""), F.col("n"), F.lit(1))
+    columns = list(df.columns)
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]
+    ).unpivot([], ["_rows", *columns], "column_name", "n")
+    is_total = F.col("column_name") == "_rows"
+    position = _position(F.col("column_name"), columns)
+    counted = counts.select(
+        F.when(is_total, F.lit("total_rows")).otherwise(F.lit("null_counts")).alias("section"),
+        F.when(is_total, F.lit("")).otherwise(F.col("column_name")).alias("item"),
+        F.col("n").cast("string").alias("value"),
+        F.when(is_total, F.lit(1)).otherwise(position).cast("int").alias("rank"),
     )
-    sections = [_scalar(spark, "timestamp", F.lit(timestamp_text)), total]
+    sections = [_scalar(spark, "timestamp", F.lit(timestamp_text)), counted]
     if with_total_columns:
-        sections.append(_scalar(spark, "total_columns", F.lit(len(df.columns))))
-    positions = spark.createDataFrame(
-        [(c, i + 1) for i, c in enumerate(df.columns)], "item string, position int"
-    )
+        sections.append(_scalar(spark, "total_columns", F.lit(len(columns))))
+    positions = spark.createDataFrame([(c, i + 1) for i, c in enumerate(columns)], "item string, position int")
     sections.append(
         positions.select(*_report_rows("columns", F.col("item"), F.col("position"), F.col("position")))
     )
-    nulls = null_counts(df)
-    sections.append(
-        nulls.select(*_report_rows("null_counts", F.col("column_name"), F.col("nulls"), F.col("position")))
-    )
     return sections
 
 
@@ -127,13 +144,17 @@ def raw_quality_report(raw: DataFrame, run_ts_text: str) -> DataFrame:
 
     Sections: timestamp, total_rows, total_columns, columns, null_counts and, when the
     columns exist, the raw type distribution and the clean prompt-tag distribution, both
-    with the null group named 'nan'.
+    with the null group named 'nan'. Two passes over the table: one aggregate for the
+    counts, one grouping-sets aggregate for both distributions.
     """
     sections = _shape_sections(raw, run_ts_text, with_total_columns=True)
-    if TYPE in raw.columns:
-        sections.append(_distribution_section(raw, TYPE, "tipo_manifestacao_dist", keep_null=True))
-    if PROMPT_TAGS_CLEAN in raw.columns:
-        sections.append(_distribution_section(raw, PROMPT_TAGS_CLEAN, "safety_prompt_dist", keep_null=True))
+    specs = [
+        (c, name, True, None)
+        for c, name in ((TYPE, "tipo_manifestacao_dist"), (PROMPT_TAGS_CLEAN, "safety_prompt_dist"))
+        if c in raw.columns
+    ]
+    if specs:
+        sections.extend(_distribution_sections(raw, specs))
     return reduce(DataFrame.unionByName, sections)
 
 
@@ -144,10 +165,11 @@ def trusted_quality_report(trusted: DataFrame, transform_ts_text: str, k: int =
     and the k largest agencies; null names are left out of both distributions.
     """
     sections = _shape_sections(trusted, transform_ts_text, with_total_columns=False)
-    sections.append(_distribution_section(trusted, TYPE, "tipo_manifestacao_dist", keep_null=False))
-    agencies = count_rows(trusted.where(F.col(AGENCY).isNotNull()), [AGENCY], "n")
-    top = top_k(agencies, AGENCY, "n", k)
-    sections.append(top.select(*_report_rows("nome_orgao_top10", F.col(AGENCY), F.col("n"), F.col("rank"))))
+    sections.extend(
+        _distribution_sections(
+            trusted, [(TYPE, "tipo_manifestacao_dist", False, None), (AGENCY, "nome_orgao_top10", False, k)]
+        )
+    )
     return reduce(DataFrame.unionByName, sections)
 
 
@@ -205,19 +227,18 @@ def report_document(report: DataFrame, sections: tuple[str, ...]) -> DataFrame:
 
 def null_token_census(landing: DataFrame, columns=LANDING_COLUMNS, tokens=NULL_TOKENS) -> DataFrame:
     """How often each null token (and '<null>' for fields already null) appears in each
-    landing column, before null-token handling. One aggregate pass; rows > 0 only."""
-    aggs, keys = [], []
-    for ci, c in enumerate(columns):
-        if c not in landing.columns:
-            continue
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"c{ci}_null"))
-        keys.append((f"c{ci}_null", c, ALREADY_NULL_TOKEN))
-        for ti, tok in enumerate(tokens):
-            aggs.append(F.count_if(F.col(c) == F.lit(tok)).alias(f"c{ci}_t{ti}"))
-            keys.append((f"c{ci}_t{ti}", c, tok))
-    counts = landing.agg(*aggs).unpivot([], [k for k, _, _ in keys], "_key", "rows")
-    names = landing.sparkSession.createDataFrame(keys, "_key string, column_name string, token string")
-    return counts.where(F.col("rows") > 0).join(F.broadcast(names), "_key").select("column_name", "token", "rows")
+    landing column, before null-token handling; rows > 0 only.
+
+    Each field is first reduced to a short token code (null for ordinary text), so only
+    narrow rows are stacked and counted, with a map-side partial aggregate.
+    """
+    present = [c for c in columns if c in landing.columns]
+    codes = [
+        F.when(F.col(c).isNull(), F.lit(ALREADY_NULL_TOKEN)).when(F.col(c).isin(*tokens), F.col(c)).alias(c)
+        for c in present
+    ]
+    stacked = landing.select(*codes).unpivot([], present, "column_name", "token")
+    return count_rows(stacked.where(F.col("token").isNotNull()), ["column_name", "token"], "rows")
 
 
 def type_variants(raw: DataFrame) -> DataFrame:

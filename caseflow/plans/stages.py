@@ -18,7 +18,7 @@ from caseflow.operators.star import build_dimensions, build_fact, star_row_count
 from caseflow.schema import DIM_AGENCY, DIM_SAFETY, DIM_TIME, DIM_TYPE, FACT, TYPE
 from caseflow.session import use_utc
 from caseflow.sources.landing_csv import read_landing_csv
-from caseflow.sources.layers import read_layer, read_star, write_json_document, write_layer, write_star
+from caseflow.sources.layers import read_layer, read_star, write_json_document, write_layer
 
 log = logging.getLogger(__name__)
 
