@@ -28,7 +28,7 @@ from caseflow.plans import stages, upsert
 from caseflow.session import new_work_dir, use_utc
 from caseflow.sources import catalog, csv_bytes, tables
 from caseflow.sources import landing as landing_source
-from caseflow.sources.layers import read_star, write_json_document, write_star
+from caseflow.sources.layers import read_json_document, read_star, write_json_document, write_star
 from caseflow.streaming import ingest as stream_ingest
 from caseflow.streaming import notifications as notification_stream
 
@@ -432,3 +432,13 @@ def landing_csv_rejections(spark: SparkSession, folder: str) -> DataFrame:
 def agency_reply_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How often each agency's cases carry a reply."""
     return dashboard.agency_reply_rate(trusted_rows(spark, folder))
+
+
+def report_json_sink(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The raw quality report as the raw stage writes it: one JSON document, read back."""
+    out = new_work_dir(spark, "report_json")
+    raw = stages.raw_stage(spark, landing_rows(spark, folder), out, run_ts)
+    schema = profile.report_document(
+        profile.raw_quality_report(raw, format_run_instant(run_ts)), profile.RAW_REPORT_SECTIONS
+    ).schema
+    return read_json_document(spark, posixpath.join(out, stages.RAW_REPORT_DIR), schema)

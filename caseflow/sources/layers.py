@@ -30,6 +30,12 @@ def write_json_document(doc: DataFrame, path: str) -> None:
     doc.coalesce(1).write.mode("overwrite").json(path)
 
 
+def read_json_document(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a JSON document written by ``write_json_document`` with its own schema, so
+    maps stay maps."""
+    return spark.read.schema(schema).json(path)
+
+
 def write_star(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
     """Replace each star table under ``root/<name>``, dimensions first, then the fact."""
     paths = {}

@@ -93,3 +93,25 @@ def test_catalog_sees_rewritten_star(spark, folders):
     catalog.refresh_star(spark, "caseflow_test")
     after = catalog.cases_per_type(spark, "caseflow_test").collect()
     assert sum(r[1] for r in after) <= 10 < sum(before.values())
+
+
+def test_report_document_round_trip(spark, folders):
+    sections = ("null_counts", "tipo_manifestacao_dist", "safety_prompt_dist")
+    # Maps are read as ordered entries: collecting a map into a Python dict loses order.
+    read_back = queries.report_json_sink(spark, folders["odd"])
+    doc = read_back.select(
+        *[c for c in read_back.columns if c not in sections], *[F.map_entries(c).alias(c) for c in sections]
+    ).collect()
+    assert len(doc) == 1
+    doc = doc[0].asDict()
+    long = queries.raw_quality_report(spark, folders["odd"]).collect()
+    by_section = {}
+    for r in long:
+        by_section.setdefault(r["section"], []).append(r)
+    assert doc["timestamp"] == by_section["timestamp"][0]["value"]
+    assert doc["total_rows"] == int(by_section["total_rows"][0]["value"])
+    assert doc["total_columns"] == 13
+    assert doc["columns"] == [r["item"] for r in sorted(by_section["columns"], key=lambda r: r["rank"])]
+    for section in sections:
+        ordered = [(r["item"], int(r["value"])) for r in sorted(by_section[section], key=lambda r: r["rank"])]
+        assert [(e["key"], e["value"]) for e in doc[section]] == ordered
