@@ -18,10 +18,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def null_if_token(c: str | Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """Null when the value equals one of the CSV null tokens exactly, else the value."""
+def token_array(tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    """The null tokens as one array literal, to share across many columns."""
+    return F.array(*[F.lit(t) for t in tokens])
+
+
+def null_if_token(c: str | Column, tokens: tuple[str, ...] | Column = NULL_TOKENS) -> Column:
+    """Null when the value equals one of the CSV null tokens exactly, else the value.
+
+    ``tokens`` may be a prepared ``token_array`` when many columns are cleaned at once.
+    """
     c = _col(c)
-    return F.when(~c.isin(*tokens), c)
+    listed = tokens if isinstance(tokens, Column) else token_array(tokens)
+    return F.when(~F.array_contains(listed, c), c)
 
 
 def strip_whitespace(c: str | Column) -> Column:

@@ -13,6 +13,7 @@ from caseflow.functions import (
     null_if_token,
     source_file_name,
 )
+from caseflow.functions.text import token_array
 from caseflow.functions.time import format_run_instant
 from caseflow.schema import (
     CLEANED_TEXT_COLUMNS,
@@ -49,7 +50,8 @@ def instant_literal(ts: str) -> Column:
 def null_tokens_to_null(df: DataFrame, columns=LANDING_COLUMNS) -> DataFrame:
     """Turn CSV null tokens into null in the landing columns present."""
     present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: null_if_token(c) for c in present})
+    tokens = token_array()
+    return df.withColumns({c: null_if_token(c, tokens) for c in present})
 
 
 def add_lineage(df: DataFrame, ingested_at: Column, source_key: str = "landing_file") -> DataFrame:
