@@ -72,6 +72,7 @@ def star_of(spark: SparkSession, folder: str, null_safe: bool = False) -> Star:
 
 
 def denormalized_of(star: Star) -> DataFrame:
+    """D of a built star."""
     return denormalize(star.fato_manifestacoes, star.dim_tipo, star.dim_orgao)
 
 
@@ -84,30 +85,37 @@ def denormalized_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Type dimension over T: distinct cleaned types, null included, keys in binary order."""
     return star_of(spark, folder).dim_tipo
 
 
 def dim_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Agency dimension over T: distinct cleaned agency names, case-sensitive, null included."""
     return star_of(spark, folder).dim_orgao
 
 
 def dim_safety(spark: SparkSession, folder: str) -> DataFrame:
+    """Safety dimension over T: observed (prompt tag, response tag) pairs."""
     return star_of(spark, folder).dim_safety
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Time dimension over T: one row per load instant with UTC calendar parts."""
     return star_of(spark, folder).dim_tempo
 
 
 def star_denormalize(spark: SparkSession, folder: str) -> DataFrame:
+    """D: fact rows with type and agency names restored."""
     return denormalized_rows(spark, folder)
 
 
 def fact_null_safe_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact with null type and agency names pointing at the null members."""
     return star_of(spark, folder, null_safe=True).fato_manifestacoes
 
 
 def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension: members, key range, unreferenced members, fact rows without a key."""
     return star_integrity(star_of(spark, folder))
 
 
@@ -115,93 +123,114 @@ def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Total cases and distinct non-null types and agencies."""
     return dashboard.headline_kpis(denormalized_rows(spark, folder))
 
 
 def total_cases_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The total as a label with dots between thousands."""
     return dashboard.total_cases_label(denormalized_rows(spark, folder))
 
 
 def count_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases per non-null type, ranked."""
     return dashboard.count_by_type(denormalized_rows(spark, folder))
 
 
 def share_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Each type's percentage of the cases with a known type."""
     return dashboard.share_by_type(denormalized_rows(spark, folder))
 
 
 def top_agencies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten agencies with the most cases."""
     return dashboard.top_agencies(denormalized_rows(spark, folder))
 
 
 def top_agencies_for_type(
     spark: SparkSession, folder: str, tipo: str | None = DEFAULT_TOP_AGENCIES_TYPE
 ) -> DataFrame:
+    """The ten agencies with the most cases of one type (all types for None)."""
     return dashboard.top_agencies_for_type(denormalized_rows(spark, folder), tipo)
 
 
 def top_agencies_every_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten agencies with the most cases within every type."""
     return dashboard.top_agencies_every_type(denormalized_rows(spark, folder))
 
 
 def type_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Selector options: 'Todos', then the types ascending."""
     return dashboard.type_options(denormalized_rows(spark, folder))
 
 
 def filter_by_type(spark: SparkSession, folder: str, tipo: str | None = DEFAULT_FILTER_TYPE) -> DataFrame:
+    """Case rows of one type (all rows for None)."""
     return dashboard.filter_by_type(denormalized_rows(spark, folder), tipo)
 
 
 def detail_listing(spark: SparkSession, folder: str, tipo: str | None = None) -> DataFrame:
+    """Type, agency, subject and quantity of every case of the chosen type."""
     return dashboard.detail_listing(denormalized_rows(spark, folder), tipo)
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard figure in one long table."""
     return dashboard.dashboard_snapshot(denormalized_rows(spark, folder))
 
 
 def type_by_agency_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases per (agency, type) with the share of the agency's typed cases."""
     return dashboard.type_by_agency_matrix(denormalized_rows(spark, folder))
 
 
 def cases_by_load_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases, agencies and types per load month."""
     star = star_of(spark, folder)
     return dashboard.cases_by_load_month(denormalized_of(star), star.dim_tempo)
 
 
 def cases_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases per load weekday and type."""
     star = star_of(spark, folder)
     return dashboard.cases_by_weekday(denormalized_of(star), star.dim_tempo)
 
 
 def monthly_top_agencies(spark: SparkSession, folder: str) -> DataFrame:
+    """The five agencies with the most cases in each load month."""
     star = star_of(spark, folder)
     return dashboard.monthly_top_agencies(denormalized_of(star), star.dim_tempo)
 
 
 def flagged_share_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agency, cases with any safety tag and their share."""
     star = star_of(spark, folder)
     return dashboard.flagged_share_by_agency(denormalized_of(star), star.dim_safety)
 
 
 def safety_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases and percentage per observed tag pair."""
     star = star_of(spark, folder)
     return dashboard.safety_pair_counts(star.fato_manifestacoes, star.dim_safety)
 
 
 def top_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent subjects."""
     return dashboard.top_subjects(denormalized_rows(spark, folder))
 
 
 def top_subjects_per_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most frequent subjects of each agency."""
     return dashboard.top_subjects_per_agency(denormalized_rows(spark, folder))
 
 
 def top10_agency_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Agency count and the shares of the largest and ten largest agencies."""
     return dashboard.agency_concentration(denormalized_rows(spark, folder))
 
 
 def top_terms_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent letter words per type."""
     return dashboard.top_terms_by_type(trusted_rows(spark, folder))
 
 
@@ -209,35 +238,43 @@ def top_terms_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, column count and ordered column names of the raw layer."""
     return profile.table_shape(raw_rows(spark, folder))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per raw-layer column, zeros included."""
     return profile.null_counts(raw_rows(spark, folder))
 
 
 def distribution_with_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequencies of raw type and clean prompt tag, null group kept."""
     raw = raw_rows(spark, folder)
     return profile.distributions_with_nulls(raw, ["tipo_manifestacao", "prompt_safety_issues_clean"])
 
 
 def null_token_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Null tokens and empty fields per landing column before they become null."""
     return profile.null_token_census(landing_rows(spark, folder))
 
 
 def type_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw spelling of type with its cleaned value."""
     return profile.type_variants(raw_rows(spark, folder))
 
 
 def safety_tag_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw spelling of the tag lists with its clean tag."""
     return profile.safety_tag_census(raw_rows(spark, folder))
 
 
 def text_length_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Letter and reply lengths per cleaned type."""
     return profile.text_length_profile(trusted_rows(spark, folder))
 
 
 def agency_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Agency names that differ only in case or accents, grouped."""
     return profile.agency_name_variants(trusted_rows(spark, folder))
 
 
@@ -333,31 +370,38 @@ def landing_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions, first and last landing, latest size and tag per stored object."""
     return landing_audit.file_version_history(tables.landing_files(spark, folder))
 
 
 def late_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Object versions landing after the date in their folder path."""
     use_utc(spark)
     return landing_audit.late_files(tables.landing_files(spark, folder))
 
 
 def landing_suffix_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Object versions and bytes per file suffix, and whether it starts an ingest."""
     return landing_audit.landing_suffix_census(tables.landing_files(spark, folder))
 
 
 def file_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept, added and removed between consecutive versions of rewritten files."""
     return landing_audit.file_version_diff(tables.case_submissions(spark, folder))
 
 
 def duplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of identical current landing rows with copy and file counts."""
     return landing_audit.duplicate_submissions(upserted_raw_rows(spark, folder))
 
 
 def daily_ingest_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, cases and late files per UTC landing day."""
     return landing_audit.daily_ingest_volume(upserted_raw_rows(spark, folder))
 
 
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed '.csv' version against rows loaded, bytes held and notifications."""
     use_utc(spark)
     return landing_audit.ingest_reconciliation(
         tables.landing_files(spark, folder),
@@ -371,18 +415,22 @@ def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrival_trigger(spark: SparkSession, folder: str) -> DataFrame:
+    """Created '.csv' object versions that start an ingest, once each."""
     return notifications.arrival_trigger(tables.arrival_events(spark, folder))
 
 
 def event_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per notification: record count, event time span and delivery lag."""
     return notifications.event_delivery_lag(tables.arrival_events(spark, folder))
 
 
 def duplicate_event_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Notifications delivered more than once."""
     return notifications.duplicate_event_deliveries(tables.arrival_events(spark, folder))
 
 
 def missing_arrival_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects with fewer creation notifications than landed versions."""
     return notifications.missing_arrival_events(
         tables.landing_files(spark, folder), tables.arrival_events(spark, folder)
     )
@@ -404,22 +452,27 @@ def stream_arrival_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_agencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct agencies per type and overall."""
     return approx.approx_distinct_agencies(trusted_rows(spark, folder))
 
 
 def approx_top_agencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Agencies with at least one percent of the named cases."""
     return approx.approx_top_agencies(trusted_rows(spark, folder))
 
 
 def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile letter length per type."""
     return approx.approx_text_length_quantiles(trusted_rows(spark, folder))
 
 
 def agency_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Agencies clustered by their mix of case types."""
     return learn.agency_profile_clusters(denormalized_rows(spark, folder))
 
 
 def case_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a type classifier on earlier loads, save it, score later loads per type."""
     model_path = posixpath.join(new_work_dir(spark, "case_type_model"), "model")
     return learn.case_type_classifier(trusted_rows(spark, folder), model_path)
 
