@@ -7,6 +7,6 @@ WITH records_flat AS (
     url_decode(replace(r.object_key, '+', ' ')) AS object_key, r.size_bytes AS size_bytes, r.sequencer AS sequencer
   FROM records_flat
 )
-SELECT bucket, object_key, sequencer, min(event_time) AS first_event_time, min(delivered_at) AS first_delivered_at
+SELECT bucket, object_key, sequencer, timezone('UTC', min(event_time)) AS first_event_time, timezone('UTC', min(delivered_at)) AS first_delivered_at
 FROM events_flat WHERE starts_with(event_name, 'ObjectCreated:') AND ends_with(object_key, '.csv')
 GROUP BY bucket, object_key, sequencer

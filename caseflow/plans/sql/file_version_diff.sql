@@ -21,7 +21,7 @@ WITH versions AS (
     AND a.response_safety_issues IS NOT DISTINCT FROM b.response_safety_issues
   GROUP BY ALL
 )
-SELECT p.landing_file, p.from_landed_at, p.to_landed_at, p.from_rows, p.to_rows,
+SELECT p.landing_file, timezone('UTC', p.from_landed_at) AS from_landed_at, timezone('UTC', p.to_landed_at) AS to_landed_at, p.from_rows, p.to_rows,
   CAST(coalesce(k.kept, 0) AS BIGINT) AS kept, CAST(p.to_rows - coalesce(k.kept, 0) AS BIGINT) AS added,
   CAST(p.from_rows - coalesce(k.kept, 0) AS BIGINT) AS removed
 FROM pairs p LEFT JOIN kept k USING (landing_file, from_landed_at)

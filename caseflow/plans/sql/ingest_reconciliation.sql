@@ -19,4 +19,4 @@ base AS (
   LEFT JOIN seen s ON f.bucket = s.bucket AND f.object_key = s.object_key
   WHERE ends_with(f.object_key, '.csv')
 )
-SELECT *, CASE WHEN rows_loaded > 0 THEN 'parsed' WHEN in_blobs THEN 'raw' ELSE 'missing' END AS status FROM base
+SELECT bucket, object_key, timezone('UTC', landed_at) AS landed_at, rows_loaded, in_blobs, notified, CASE WHEN rows_loaded > 0 THEN 'parsed' WHEN in_blobs THEN 'raw' ELSE 'missing' END AS status FROM base
