@@ -64,6 +64,7 @@ def test_refresh_twice_gives_identical_tables(spark, folders):
         results.append((sorted(map(tuple, counts.collect())), sorted(map(repr, fact.collect()))))
     assert results[0] == results[1]
     assert dict(results[0][0])["dim_tempo"] == 1
+    assert dict(results[0][0])["fato_manifestacoes"] == landing.count()  # every case is kept
 
 
 def test_upsert_is_idempotent_and_replaces_by_file(spark, folders):
