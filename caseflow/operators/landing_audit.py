@@ -109,11 +109,30 @@ def file_version_diff(rows: DataFrame, columns=LANDING_COLUMNS) -> DataFrame:
     )
 
 
+# Largest number of repeated-content hashes broadcast to pre-filter duplicate candidates
+# (8 bytes each, so at most 8 MB).
+MAX_CANDIDATE_HASHES = 1_000_000
+
+
 def duplicate_submissions(rows: DataFrame, columns=LANDING_COLUMNS) -> DataFrame:
     """Groups of identical rows (all ``columns`` equal, null equal to null) with at least
-    two copies: copies and distinct landing files. A partial aggregate combines copies
-    where they are read."""
-    groups = rows.groupBy(*columns).agg(
+    two copies: copies and distinct landing files.
+
+    A narrow first pass counts a 64-bit hash of each row's content. When the repeated
+    hashes are few enough to broadcast, only rows carrying them take part in the exact
+    grouping, so the texts of unique rows never cross the network; otherwise all rows are
+    grouped exactly. A hash collision only adds a candidate, which the exact grouping
+    separates again, so the result is exact either way.
+    """
+    keyed = rows.withColumn("_content_hash", F.xxhash64(*columns))
+    repeated = materialize_small(
+        count_rows(keyed.select("_content_hash"), ["_content_hash"], "_n").where(F.col("_n") >= 2).select(
+            "_content_hash"
+        )
+    )
+    if repeated.count() <= MAX_CANDIDATE_HASHES:
+        keyed = keyed.join(F.broadcast(repeated), "_content_hash", "left_semi")
+    groups = keyed.groupBy(*columns).agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("landing_file").alias("files")
     )
     return groups.where(F.col("copies") >= 2)
