@@ -9,7 +9,7 @@ from pyspark.sql.utils import AnalysisException
 from caseflow.functions import instant_text
 from caseflow.operators.layers import to_raw
 from caseflow.schema import RAW_COLUMNS
-from caseflow.sources.landing import csv_rows, current_versions, rows_of_versions
+from caseflow.sources.landing import csv_rows, current_versions
 
 VERSION_COLUMN = "_landed_at"
 
@@ -36,7 +36,9 @@ def merge_file_versions(spark: SparkSession, landing: DataFrame, table_dir: str)
     if stored is not None:
         newer = F.col("_stored_at").isNull() | (F.col("landed_at") >= F.col("_stored_at"))
         latest = latest.join(stored, "landing_file", "left").where(newer).select("landing_file", "landed_at")
-    applied = rows_of_versions(csv, latest)
+    # Nothing derived from the table being rewritten is cached: a cached version list
+    # would be keyed by the table's path and could outlive the data it was computed from.
+    applied = csv.join(latest, ["landing_file", "landed_at"], "left_semi")
     raw = to_raw(applied, instant_text("landed_at"), keep=("landing_file", "landed_at"))
     (
         raw.withColumnRenamed("landed_at", VERSION_COLUMN)
@@ -45,6 +47,7 @@ def merge_file_versions(spark: SparkSession, landing: DataFrame, table_dir: str)
         .partitionBy("landing_file")
         .parquet(table_dir)
     )
+    spark.catalog.refreshByPath(table_dir)
 
 
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -116,3 +116,16 @@ def test_report_document_round_trip(spark, folders):
     for section in sections:
         ordered = [(r["item"], int(r["value"])) for r in sorted(by_section[section], key=lambda r: r["rank"])]
         assert [(e["key"], e["value"]) for e in doc[section]] == ordered
+
+
+def test_repeated_merges_follow_the_table(spark, folders):
+    rows = tables.case_submissions(spark, folders["odd"])
+    versions = rows.select("landing_file", "landed_at").distinct().orderBy("landed_at").collect()
+    middle = versions[len(versions) // 2]["landed_at"]
+    early, late = rows.where(F.col("landed_at") <= middle), rows.where(F.col("landed_at") > middle)
+    table = posixpath.join(new_work_dir(spark, "test_upsert_repeat"), "raw")
+    for batch in (early, late, early, late, early):
+        upsert.merge_file_versions(spark, batch, table)
+    merged = sorted(map(repr, upsert.read_upserted(spark, table).collect()))
+    expected = sorted(map(repr, queries.raw_upsert_by_file(spark, folders["odd"]).collect()))
+    assert merged == expected
