@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions import null_if_token
+from caseflow.functions.text import token_array
 from caseflow.session import ship_with_tasks
 from caseflow.schema import LANDING_COLUMNS, REQUIRED_FOR_REFRESH
 
 ship_with_tasks(__name__)
 
 RECORD_SCHEMA = (
-    "object_key string, landed_at timestamp, record_no int, header array<string>, fields array<string>"
+    "object_key string, landed_at timestamp, record_no int, header array<string>, "
+    "fields array<string>, long_records int"
 )
 
 
@@ -44,33 +46,34 @@ def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for key, landed, content in zip(batch["object_key"], batch["landed_at"], batch["content"]):
             header, data = split_records(bytes(content))
-            out.append((key, landed, 0, header, header))
-            out.extend((key, landed, i + 1, header, rec) for i, rec in enumerate(data))
-        yield pd.DataFrame(out, columns=["object_key", "landed_at", "record_no", "header", "fields"])
+            long_records = sum(len(rec) > len(header) for rec in data)
+            out.append((key, landed, 0, header, header, long_records))
+            out.extend((key, landed, i + 1, header, rec, long_records) for i, rec in enumerate(data))
+        yield pd.DataFrame(
+            out, columns=["object_key", "landed_at", "record_no", "header", "fields", "long_records"]
+        )
 
 
 def csv_records(blobs: DataFrame) -> DataFrame:
     """One row per record of each file: record 0 is the header, data records follow.
-    Every row carries its file's header."""
+    Every row carries its file's header and its file's count of records longer than the
+    header, so files can be checked and rejected without regrouping their records; this
+    also works on a stream of files."""
     return blobs.select("object_key", "landed_at", "content").mapInPandas(_tokenize, RECORD_SCHEMA)
 
 
 def schema_check(records: DataFrame) -> DataFrame:
     """Per file: header, missing required columns, extra columns, over-long records and
     status ('ok' or 'rejected')."""
-    per_file = records.groupBy("object_key", "landed_at").agg(
-        F.first("header").alias("header"),
-        F.count_if((F.col("record_no") > 0) & (F.size("fields") > F.size("header"))).alias("long_records"),
-    )
     required = F.array(*[F.lit(c) for c in REQUIRED_FOR_REFRESH])
     known = F.array(*[F.lit(c) for c in LANDING_COLUMNS])
-    checked = per_file.select(
+    checked = records.where(F.col("record_no") == 0).select(
         "object_key",
         "landed_at",
         "header",
         F.filter(required, lambda c: ~F.array_contains(F.col("header"), c)).alias("missing_required"),
         F.filter("header", lambda c: ~F.array_contains(known, c)).alias("extra_columns"),
-        "long_records",
+        F.col("long_records").cast("long").alias("long_records"),
     )
     ok = (F.size("missing_required") == 0) & (F.col("long_records") == 0)
     return checked.withColumn("status", F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")))
@@ -78,30 +81,27 @@ def schema_check(records: DataFrame) -> DataFrame:
 
 def rejected_files(records: DataFrame) -> DataFrame:
     """Files with a record longer than the header, with the reason."""
-    per_file = records.where(F.col("record_no") > 0).groupBy("object_key", "landed_at").agg(
-        F.count_if(F.size("fields") > F.size("header")).alias("long_records")
-    )
-    return per_file.where(F.col("long_records") > 0).select(
+    return records.where((F.col("record_no") == 0) & (F.col("long_records") > 0)).select(
         "object_key",
         "landed_at",
         F.format_string("%d record(s) longer than the header", "long_records").alias("reason"),
     )
 
 
-def landing_rows_from_records(records: DataFrame) -> DataFrame:
+def landing_rows_from_records(records: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """Data records of accepted files bound to the nine landing columns by header name.
 
     Absent columns are null, extra columns dropped, short records padded with null, and
     null tokens become null. Files with an over-long record are left out whole.
     """
-    data = records.where(F.col("record_no") > 0)
-    bad = rejected_files(records).select("object_key", "landed_at")
-    accepted = data.join(bad, ["object_key", "landed_at"], "left_anti")
+    accepted = records.where((F.col("record_no") > 0) & (F.col("long_records") == 0))
+    tokens = token_array()
 
     def field(name: str):
         pos = F.array_position("header", F.lit(name)).cast("int")
-        return null_if_token(F.when(pos > 0, F.try_element_at("fields", pos)))
+        return null_if_token(F.when(pos > 0, F.try_element_at("fields", pos)), tokens)
 
+    landed = ["landed_at"] if keep_landed_at else []
     return accepted.select(
-        F.col("object_key").alias("landing_file"), *[field(c).alias(c) for c in LANDING_COLUMNS]
+        F.col("object_key").alias("landing_file"), *landed, *[field(c).alias(c) for c in LANDING_COLUMNS]
     )

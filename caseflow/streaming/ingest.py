@@ -16,8 +16,6 @@ nothing; ``maxFileAge`` is set high enough that this memory is never purged.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from caseflow.functions import instant_text, normalize_whitespace, capitalize_first
 from caseflow.operators.layers import to_raw
 from caseflow.schema import LANDING_COLUMNS, RAW_COLUMNS, TYPE
+from caseflow.sources import csv_bytes
 from caseflow.sources.landing import is_csv_key
 
 LANDING_ROW_SCHEMA = StructType(
@@ -33,6 +32,7 @@ LANDING_ROW_SCHEMA = StructType(
     + [StructField(c, StringType()) for c in LANDING_COLUMNS]
 )
 LANDING_CSV_SCHEMA = StructType([StructField(c, StringType()) for c in LANDING_COLUMNS])
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Seen-file memory of the file source; a rewrite of a path read this long ago is still
 # recognised.
@@ -54,13 +54,17 @@ def landing_row_stream(spark: SparkSession, source_dir: str, files_per_trigger:
 def landing_csv_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landing rows from the '.csv' files below ``landing_dir``.
 
-    The header is skipped and columns bind by the declared landing order; quoted fields
-    may hold commas, line breaks and doubled quotes. landing_file is the path below
-    ``landing_dir`` (percent-decoded) and landed_at the file's modification time.
+    Columns bind by the declared landing order and each file's header must match it:
+    a file with a different header fails the micro-batch instead of loading values into
+    the wrong columns (``landing_bytes_stream`` binds each file by its own header).
+    Quoted fields may hold commas, line breaks and doubled quotes. landing_file is the
+    path below ``landing_dir`` (percent-decoded) and landed_at the file's modification
+    time.
     """
     reader = (
         spark.readStream.schema(LANDING_CSV_SCHEMA)
         .option("header", "true")
+        .option("enforceSchema", "false")
         .option("multiLine", "true")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -87,6 +91,30 @@ def key_below(file_path, root: str):
     return F.substr(decoded, F.instr(decoded, F.lit(marker)) + F.lit(len(marker)))
 
 
+def landing_bytes_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of landing rows from the '.csv' files below ``landing_dir``, read whole.
+
+    Each file is parsed by its own header (any column order, missing or extra columns),
+    a leading byte-order mark is dropped, and a file with a record longer than its
+    header is left out whole. landing_file and landed_at are as in ``landing_csv_stream``.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", SEEN_FILE_MEMORY)
+    )
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = reader.load(landing_dir).select(
+        key_below(F.col("path"), landing_dir).alias("object_key"),
+        F.col("modificationTime").alias("landed_at"),
+        "content",
+    )
+    return csv_bytes.landing_rows_from_records(csv_bytes.csv_records(files), keep_landed_at=True)
+
+
 def ingested_rows(landing: DataFrame) -> DataFrame:
     """Landing rows of '.csv' keys as raw-layer rows stamped with their landing instant.
 
@@ -96,10 +124,6 @@ def ingested_rows(landing: DataFrame) -> DataFrame:
     return to_raw(csv, instant_text("landed_at"), keep=("landing_file", "landed_at"))
 
 
-def _checkpoint(root: str, name: str) -> str:
-    return posixpath.join(root, "_checkpoints", name)
-
-
 def start_raw_sink(rows: DataFrame, out_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
     """Append ingested raw rows to a Parquet directory of their own.
 

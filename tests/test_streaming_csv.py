@@ -45,3 +45,31 @@ def test_csv_stream_ingests_each_new_csv_once(spark):
     assert run(spark, landing, out, cp).count() == 3  # the new file's two rows are appended
     write(local(landing), "2026/01/05/a+b c%.csv", "p,c,s,r,Órgão,x,Elogio,[],[]\n" * 5)
     assert run(spark, landing, out, cp).count() == 3  # a rewrite in place adds nothing
+
+
+def test_bytes_stream_binds_each_file_by_its_header(spark):
+    root = new_work_dir(spark, "test_bytes_stream")
+    landing, out, cp = (posixpath.join(root, p) for p in ("landing", "raw", "_cp"))
+    base = local(landing)
+    os.makedirs(os.path.join(base, "2026/02/01"), exist_ok=True)
+    # Made-up landing files: a reordered header with a byte-order mark, and a file with a
+    # record longer than its header, which is left out whole.
+    with open(os.path.join(base, "2026/02/01/reordenado.csv"), "w", encoding="utf-8-sig", newline="") as fh:
+        fh.write("tipo_manifestacao,canal,nome_orgao,prompt\r\nElogio,web,Órgão C,\"a\r\nb\"\r\n")
+    with open(os.path.join(base, "longo.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("tipo_manifestacao,nome_orgao\nDenúncia,X\nDenúncia,X,extra\n")
+
+    def run():
+        rows = ingest.ingested_rows(ingest.landing_bytes_stream(spark, landing))
+        ingest.run_to_end(ingest.start_raw_sink(rows, out, cp))
+        return ingest.read_raw_sink(spark, out).collect()
+
+    rows = run()
+    assert len(rows) == 1
+    row = rows[0]
+    assert (row["tipo_manifestacao"], row["nome_orgao"], row["prompt"]) == ("Elogio", "Órgão C", "a\r\nb")
+    assert row["_source_file"] == "reordenado.csv" and row["assunto"] is None
+    assert row["prompt_safety_issues_clean"] == "none"
+    with open(os.path.join(base, "2026/02/01/reordenado.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("tipo_manifestacao\nSugestão\nSugestão\n")
+    assert len(run()) == 1  # a rewrite in place adds nothing
