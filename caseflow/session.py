@@ -6,7 +6,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -78,3 +78,17 @@ def ship_with_tasks(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_within(df: DataFrame, row_bytes: Column, max_bytes: int) -> DataFrame:
+    """Mark a small side for broadcast when its measured size is at most ``max_bytes``.
+
+    The frame is materialized (see ``materialize_small``) and ``row_bytes`` summed over
+    its rows gives an exact size; above the bound the frame is returned unmarked and the
+    join shuffles.
+    """
+    from pyspark.sql import functions as F
+
+    cached = materialize_small(df)
+    size = cached.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(cached) if size <= max_bytes else cached
