@@ -23,7 +23,10 @@ from caseflow.schema import (
     SUBJECT,
     TYPE,
 )
-from caseflow.session import materialize_small
+from caseflow.session import broadcast_within, row_bytes
+
+# Largest dimension broadcast to the fact joins.
+MAX_DIMENSION_BYTES = 256 * 1024 * 1024
 
 SAFETY_PAIR = [PROMPT_TAGS_CLEAN, RESPONSE_TAGS_CLEAN]
 FACT_COLUMNS = ["sk_tipo", "sk_orgao", "sk_safety", "sk_tempo", SUBJECT, "quantidade"]
@@ -124,8 +127,8 @@ def build_fact(
 def build_dimensions(trusted: DataFrame, method: str = "window", materialize: bool = True) -> dict[str, DataFrame]:
     """The four dimensions of a trusted table.
 
-    With ``materialize`` each dimension is computed once and measured, so the fact joins
-    broadcast it when small and shuffle otherwise.
+    With ``materialize`` each dimension is computed once and its exact size measured;
+    up to MAX_DIMENSION_BYTES it is broadcast to the fact joins, beyond that they shuffle.
     """
     dims = {
         DIM_TYPE: dim_type(trusted, method),
@@ -134,7 +137,7 @@ def build_dimensions(trusted: DataFrame, method: str = "window", materialize: bo
         DIM_TIME: dim_time(trusted, method),
     }
     if materialize:
-        dims = {name: materialize_small(df) for name, df in dims.items()}
+        dims = {name: broadcast_within(df, row_bytes(df), MAX_DIMENSION_BYTES) for name, df in dims.items()}
     return dims
 
 

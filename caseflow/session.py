@@ -80,15 +80,38 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def broadcast_within(df: DataFrame, row_bytes: Column, max_bytes: int) -> DataFrame:
+# Measured sizes by (cached plan, size expression); a cached plan's size does not change.
+_measured_bytes: dict[tuple[int, str], int] = {}
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes a row of ``df`` takes: text columns by their UTF-8 length, others 8."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
+    sizes = [
+        F.coalesce(F.octet_length(f.name), F.lit(0)) if isinstance(f.dataType, StringType) else F.lit(8)
+        for f in df.schema.fields
+    ]
+    total = F.lit(0)
+    for size in sizes:
+        total = total + size
+    return total
+
+
+def broadcast_within(df: DataFrame, size_of_row: Column, max_bytes: int) -> DataFrame:
     """Mark a small side for broadcast when its measured size is at most ``max_bytes``.
 
-    The frame is materialized (see ``materialize_small``) and ``row_bytes`` summed over
-    its rows gives an exact size; above the bound the frame is returned unmarked and the
-    join shuffles.
+    The frame is materialized (see ``materialize_small``) and ``size_of_row`` summed over
+    its rows gives an exact size, measured once per cached plan; above the bound the
+    frame is returned unmarked and the join shuffles.
     """
     from pyspark.sql import functions as F
 
     cached = materialize_small(df)
-    size = cached.agg(F.sum(row_bytes)).first()[0] or 0
+    key = (cached.semanticHash(), str(size_of_row))
+    size = _measured_bytes.get(key)
+    if size is None:
+        size = cached.agg(F.sum(size_of_row)).first()[0] or 0
+        _measured_bytes[key] = size
     return F.broadcast(cached) if size <= max_bytes else cached
