@@ -10,13 +10,14 @@ import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.functions.time import format_run_instant
 from caseflow.operators.layers import raw_at_run, require_columns, to_trusted
 from caseflow.operators.profile import RAW_REPORT_SECTIONS, raw_quality_report, report_document
-from caseflow.operators.star import build_dimensions, build_fact, star_row_counts
+from caseflow.operators.star import MAX_DIMENSION_BYTES, build_dimensions, build_fact, star_row_counts
 from caseflow.schema import DIM_AGENCY, DIM_SAFETY, DIM_TIME, DIM_TYPE, FACT, TYPE
-from caseflow.session import use_utc
+from caseflow.session import row_bytes, use_utc
 from caseflow.sources.landing_csv import read_landing_csv
 from caseflow.sources.layers import read_layer, read_star, write_json_document, write_layer
 
@@ -60,18 +61,28 @@ def trusted_stage(spark: SparkSession, raw: DataFrame, out_root: str, transform_
     return read_layer(spark, path)
 
 
+def measured_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """A written dimension, marked for broadcast when its measured size is within
+    MAX_DIMENSION_BYTES. Nothing is cached, and any cache of the path is refreshed, so a
+    rerun into the same folder never sees the previous run's members."""
+    spark.catalog.refreshByPath(path)
+    dim = read_layer(spark, path)
+    size = dim.agg(F.sum(row_bytes(dim))).first()[0] or 0
+    return F.broadcast(dim) if size <= MAX_DIMENSION_BYTES else dim
+
+
 def refined_stage(spark: SparkSession, trusted: DataFrame, out_root: str, method: str = "auto") -> DataFrame:
     """Trusted layer to the star schema under ``out_root/refined``; returns the fact.
 
-    Dimensions are written first and read back, so the fact joins see their real file
-    sizes: small dimensions are broadcast, large ones are joined by a shuffle.
+    Dimensions are written first and read back; each is measured and broadcast to the
+    fact joins within MAX_DIMENSION_BYTES, and joined by a shuffle beyond.
     """
     use_utc(spark)
     root = posixpath.join(out_root, REFINED_DIR)
     dims = build_dimensions(trusted, method=method, materialize=False)
     for name in (DIM_TYPE, DIM_AGENCY, DIM_SAFETY, DIM_TIME):
         write_layer(dims[name], posixpath.join(root, name))
-    written = {name: read_layer(spark, posixpath.join(root, name)) for name in dims}
+    written = {name: measured_dimension(spark, posixpath.join(root, name)) for name in dims}
     write_layer(build_fact(trusted, written), posixpath.join(root, FACT))
     # Counts of written Parquet tables come from file footers, not a rescan.
     for row in refined_row_counts(spark, out_root).collect():

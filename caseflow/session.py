@@ -49,21 +49,27 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_root(spark), "caseflow", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def _materialize(df: DataFrame) -> tuple[DataFrame, bool]:
+    from pyspark import StorageLevel
+
+    if df.storageLevel != StorageLevel(False, False, False, False, 1):
+        return df, False  # the same plan is already cached and measured
+    cached = df.persist()
+    cached.count()
+    return cached, True
+
+
 def materialize_small(df: DataFrame) -> DataFrame:
     """Compute a small intermediate once and let the planner see its real size.
 
     The frame is cached and counted. A cached relation reports its measured size, so
     the join planner broadcasts it only when it is under
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise. Lost cache blocks
-    are recomputed from lineage, so an executor loss is survived.
+    are recomputed from lineage, so an executor loss is survived. Spark keys cached data
+    by plan, and so by input path: after input files change in a running session, call
+    ``spark.catalog.refreshByPath`` or ``spark.catalog.clearCache``.
     """
-    from pyspark import StorageLevel
-
-    if df.storageLevel != StorageLevel(False, False, False, False, 1):
-        return df  # the same plan is already cached and measured
-    cached = df.persist()
-    cached.count()
-    return cached
+    return _materialize(df)[0]
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -108,9 +114,9 @@ def broadcast_within(df: DataFrame, size_of_row: Column, max_bytes: int) -> Data
     """
     from pyspark.sql import functions as F
 
-    cached = materialize_small(df)
+    cached, fresh = _materialize(df)
     key = (cached.semanticHash(), str(size_of_row))
-    size = _measured_bytes.get(key)
+    size = None if fresh else _measured_bytes.get(key)
     if size is None:
         size = cached.agg(F.sum(size_of_row)).first()[0] or 0
         _measured_bytes[key] = size

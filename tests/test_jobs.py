@@ -129,3 +129,18 @@ def test_repeated_merges_follow_the_table(spark, folders):
     merged = sorted(map(repr, upsert.read_upserted(spark, table).collect()))
     expected = sorted(map(repr, queries.raw_upsert_by_file(spark, folders["odd"]).collect()))
     assert merged == expected
+
+
+def test_refresh_into_the_same_folder_sees_new_members(spark, folders):
+    out = new_work_dir(spark, "test_refresh_same_folder")
+    full = queries.landing_rows(spark, folders["sf0.001"])
+    first = dict(map(tuple, stages.end_to_end_refresh(spark, full.limit(20), out, RUN_TS, TRANSFORM_TS).collect()))
+    second = dict(map(tuple, stages.end_to_end_refresh(spark, full, out, RUN_TS, TRANSFORM_TS).collect()))
+    assert second["fato_manifestacoes"] == full.count() > first["fato_manifestacoes"]
+    fact = spark.read.parquet(posixpath.join(out, "refined", "fato_manifestacoes"))
+    orgao = spark.read.parquet(posixpath.join(out, "refined", "dim_orgao"))
+    trusted = spark.read.parquet(posixpath.join(out, "trusted"))
+    named = trusted.where(F.col("nome_orgao").isNotNull()).count()
+    # Every named case resolves to a member of this run's dimension, not the first run's.
+    assert fact.join(orgao, "sk_orgao").count() == named
+    assert orgao.count() == trusted.select("nome_orgao").distinct().count()
