@@ -73,3 +73,19 @@ def test_bytes_stream_binds_each_file_by_its_header(spark):
     with open(os.path.join(base, "2026/02/01/reordenado.csv"), "w", encoding="utf-8", newline="") as fh:
         fh.write("tipo_manifestacao\nSugestão\nSugestão\n")
     assert len(run()) == 1  # a rewrite in place adds nothing
+
+
+def test_csv_stream_refuses_a_reordered_header(spark):
+    import pytest
+
+    root = new_work_dir(spark, "test_csv_stream_header")
+    landing, out, cp = (posixpath.join(root, p) for p in ("landing", "raw", "_cp"))
+    # A made-up file whose header swaps two columns.
+    swapped = HEADER.replace("assunto,completion", "completion,assunto")
+    path = os.path.join(local(landing), "trocado.csv")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(swapped + "p,c,r,s,Órgão,x,Elogio,[],[]\n")
+    with pytest.raises(Exception) as info:
+        run(spark, landing, out, cp)
+    assert "header" in str(info.value).lower()
