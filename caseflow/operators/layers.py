@@ -69,14 +69,19 @@ def to_raw(landing: DataFrame, ingested_at: Column, keep: tuple[str, ...] = ())
     """Landing rows to raw-layer rows: null tokens, lineage and clean tags, in layer order.
 
     Absent optional landing columns are null; the type column is required. ``keep``
-    names extra input columns to place before the layer columns.
+    names extra input columns to place before the layer columns. One projection.
     """
     require_columns(landing, [TYPE], "raw layer")
-    filled = landing.withColumns(
-        {c: F.lit(None).cast("string") for c in LANDING_COLUMNS if c not in landing.columns}
-    )
-    raw = add_clean_tags(add_lineage(null_tokens_to_null(filled), ingested_at))
-    return raw.select(*keep, *RAW_COLUMNS)
+    tokens = token_array()
+    layer = {
+        c: null_if_token(c, tokens) if c in landing.columns else F.lit(None).cast("string")
+        for c in LANDING_COLUMNS
+    }
+    layer[INGESTED_AT] = ingested_at
+    layer[SOURCE_FILE] = source_file_name("landing_file")
+    layer[PROMPT_TAGS_CLEAN] = clean_safety_tags(layer[PROMPT_TAGS])
+    layer[RESPONSE_TAGS_CLEAN] = clean_safety_tags(layer[RESPONSE_TAGS])
+    return landing.select(*keep, *[layer[c].alias(c) for c in RAW_COLUMNS])
 
 
 def raw_at_run(landing: DataFrame, run_ts: str) -> DataFrame:
@@ -97,9 +102,20 @@ def clean_text(df: DataFrame) -> DataFrame:
 
 
 def to_trusted(raw: DataFrame, transform_ts: str) -> DataFrame:
-    """Raw rows to trusted rows: cleaned text, raw tag lists dropped, stamped."""
+    """Raw rows to trusted rows: cleaned text, raw tag lists dropped, stamped.
+
+    Whitespace is cleaned before the type is capitalised. Columns outside the raw layer
+    pass through after the trusted columns. One projection.
+    """
     require_columns(raw, [TYPE], "trusted layer")
-    trusted = clean_text(raw).drop(PROMPT_TAGS, RESPONSE_TAGS)
-    trusted = trusted.withColumn(TRANSFORMED_AT, instant_literal(transform_ts))
-    extra = [c for c in trusted.columns if c not in TRUSTED_COLUMNS]
-    return trusted.select(*TRUSTED_COLUMNS, *extra)
+    layer = {c: F.col(c) for c in raw.columns if c not in (PROMPT_TAGS, RESPONSE_TAGS)}
+    for c in CLEANED_TEXT_COLUMNS:
+        if c in layer:
+            layer[c] = normalize_whitespace(c)
+    layer[TYPE] = capitalize_first(layer[TYPE])
+    layer[TRANSFORMED_AT] = instant_literal(transform_ts)
+    missing = [c for c in TRUSTED_COLUMNS if c not in layer]
+    if missing:
+        raise MissingColumnsError(f"trusted layer: missing raw columns {missing}")
+    extra = [c for c in layer if c not in TRUSTED_COLUMNS]
+    return raw.select(*[layer[c].alias(c) for c in TRUSTED_COLUMNS], *[layer[c].alias(c) for c in extra])
