@@ -144,3 +144,18 @@ def test_refresh_into_the_same_folder_sees_new_members(spark, folders):
     # Every named case resolves to a member of this run's dimension, not the first run's.
     assert fact.join(orgao, "sk_orgao").count() == named
     assert orgao.count() == trusted.select("nome_orgao").distinct().count()
+
+
+def test_step_operators_agree_with_the_layer_projections(spark, folders):
+    from caseflow.functions.time import instant_text
+    from caseflow.operators import layers
+    from caseflow.schema import RAW_COLUMNS
+
+    landing = queries.landing_rows(spark, folders["odd"])
+    stepwise = layers.add_clean_tags(
+        layers.add_lineage(layers.null_tokens_to_null(landing), instant_text("landed_at"))
+    ).select(*RAW_COLUMNS)
+    assert sorted(map(repr, stepwise.collect())) == sorted(map(repr, queries.upserted_raw_rows(spark, folders["odd"]).drop("landing_file").collect()))
+    cleaned = layers.clean_text(stepwise).drop("prompt_safety_issues", "response_safety_issues")
+    trusted = queries.trusted_rows(spark, folders["odd"]).drop("_transformed_at")
+    assert sorted(map(repr, cleaned.collect())) == sorted(map(repr, trusted.collect()))
