@@ -159,3 +159,17 @@ def test_step_operators_agree_with_the_layer_projections(spark, folders):
     cleaned = layers.clean_text(stepwise).drop("prompt_safety_issues", "response_safety_issues")
     trusted = queries.trusted_rows(spark, folders["odd"]).drop("_transformed_at")
     assert sorted(map(repr, cleaned.collect())) == sorted(map(repr, trusted.collect()))
+
+
+def test_refined_stage_numbering_paths_agree(spark, folders):
+    trusted = queries.trusted_rows(spark, folders["odd"])
+    tables_by_method = {}
+    for method in ("window", "ranges"):
+        out = new_work_dir(spark, f"test_refined_{method}")
+        stages.refined_stage(spark, trusted, out, method=method)
+        root = posixpath.join(out, "refined")
+        tables_by_method[method] = {
+            name: sorted(map(repr, spark.read.parquet(posixpath.join(root, name)).collect()))
+            for name in ("dim_tipo", "dim_orgao", "dim_safety", "dim_tempo", "fato_manifestacoes")
+        }
+    assert tables_by_method["window"] == tables_by_method["ranges"]
