@@ -1,7 +1,8 @@
 """Dense surrogate keys: members numbered 1..N in ascending order, null first.
 
 Keys follow binary (code point) order of the member values, so they depend only on the
-member set, never on row order or partitioning.
+member set, never on row order or partitioning. Keys are 32-bit integers; with ANSI mode
+on, a dimension of more than 2,147,483,647 members fails instead of wrapping around.
 """
 
 from __future__ import annotations
