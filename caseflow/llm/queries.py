@@ -5,16 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_bpe, decontamination, simhash
+from caseflow.llm import byte_bpe, decontamination, line_dedup, quality, simhash
 from caseflow.sources.tables import read_table
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without passages of 50 words or more that appeared in an earlier line."""
+    return line_dedup.remove_repeated_runs(read_table(spark, folder, "documents").select("doc_id", "text"), least_words=50)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint (16 hex digits) and its group's smallest doc_id."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_bits=2, seed=42)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the counts and distances of the quality rules and whether it is kept."""
+    found = quality.judge_quality(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
+    return found.drop("text", "lang")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how much of it benchmark items cover, and which ones."""
     found = decontamination.mark_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window_words=13)

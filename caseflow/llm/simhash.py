@@ -44,7 +44,7 @@ def linked_within(left: np.ndarray, right: np.ndarray, max_bits: int) -> tuple[n
     """Links that connect what the pairs within ``max_bits`` between two tiles connect.
 
     Compares every value of one tile with every value of the other, but returns a star
-    for each connected set instead of all its pairs.
+    for each connected set instead of all its pairs. Values are unsigned.
     """
     values = np.concatenate((left, right))
     label = np.arange(len(values))
@@ -99,9 +99,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 2, segments: int
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for left, right in zip(batch["from_tile"], batch["tile"]):
-                a, b = linked_within(np.asarray(left, "i8"), np.asarray(right, "i8"), max_bits)
+                a, b = linked_within(np.asarray(left, "i8").view("u8"), np.asarray(right, "i8").view("u8"), max_bits)
                 if len(a):
-                    yield pd.DataFrame({"a": a, "b": b})
+                    yield pd.DataFrame({"a": a.view("i8"), "b": b.view("i8")})
 
     return pairs.mapInPandas(compare, "a long, b long")
 
