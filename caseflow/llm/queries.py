@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_bpe, decontamination, line_dedup, quality, simhash
+from caseflow.llm import byte_bpe, decontamination, line_dedup, quality, sharding, simhash, token_orc
+from caseflow.session import new_work_dir
 from caseflow.sources.tables import read_table
 
 
@@ -40,6 +44,24 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt at random into 40 shards whose row counts differ by one at most."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, folder, "documents").select("doc_id", (F.length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"))
+    placed = sharding.shuffle_into_shards(docs, shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, place, number and checksum of its token ids, as read from ORC files."""
+    path = posixpath.join(new_work_dir(spark, "corpus"), "token_ids")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_orc.write_token_ids(read_table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    tokens = token_orc.read_token_ids(spark, path)
+    summed = tokens.select("doc_id", "part", F.size("ids").cast("long").alias("n_tokens"), token_orc.ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return token_orc.with_starts(summed).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the number and digest of its byte-level BPE ids and of the bytes they decode to."""
     found = byte_bpe.encode_and_decode(read_table(spark, folder, "documents").select("doc_id", "text"))
