@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_bpe, decontamination, line_dedup, quality, sharding, simhash, token_orc
+from caseflow.llm import byte_bpe, decontamination, line_dedup, quality, sharding, simhash, token_orc, warc_zip
 from caseflow.session import new_work_dir
 from caseflow.sources.tables import read_table
 
@@ -70,3 +70,10 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
         return F.sha2(F.col(column), 256).alias(f"{column}_sha256")
 
     return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), digest("ids"), digest("decoded"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, as read back from WARC archives packed into ZIP files."""
+    path = posixpath.join(new_work_dir(spark, "corpus"), "warc")
+    records = warc_zip.read_archives(warc_zip.write_archives(read_table(spark, folder, "pages"), path))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
