@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_bpe, decontamination, line_dedup, quality, sharding, simhash, token_orc, warc_zip
+from caseflow.llm import byte_bpe, decontamination, line_dedup, quality, sharding, simhash, token_orc, toxicity, warc_zip
 from caseflow.session import new_work_dir
 from caseflow.sources.tables import read_table
 
@@ -77,3 +77,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = posixpath.join(new_work_dir(spark, "corpus"), "warc")
     records = warc_zip.read_archives(warc_zip.write_archives(read_table(spark, folder, "pages"), path))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score by a model that never saw the labels of held-out ids."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
