@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_bpe, decontamination, line_dedup, quality, sharding, simhash, token_orc, toxicity, warc_zip
+from caseflow.llm import byte_bpe, decontamination, html_text, line_dedup, quality, sharding, simhash, token_orc, toxicity, warc_zip
 from caseflow.session import new_work_dir
 from caseflow.sources.tables import read_table
 
@@ -86,3 +86,9 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = html_text.extract_main_text(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
