@@ -21,13 +21,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.llm.remembered import Remembered
 from caseflow.llm.scratch import text_of
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words and pairs of tokens that one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Pairs of tokens that one Python worker remembers before it starts afresh.
 REMEMBERED_PAIRS = 500_000
 
 #: The characters that \\s stands for.
@@ -145,22 +145,6 @@ class PrefixEncoding:
         return found[::-1]
 
 
-class _Packed(dict):
-    """Parts of texts with their ids as little-endian unsigned 32-bit numbers, made when first asked for."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, part: str) -> bytes:
-        packed = self.encode(part)
-        if len(part) <= 64:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[part] = packed
-        return packed
-
-
 class TextEncoder:
     """Encodes whole texts, each match of the split pattern by itself.
 
@@ -172,10 +156,13 @@ class TextEncoder:
         self.vocabulary = Vocabulary(ranks)
         self.cut = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+").findall
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words = _Packed(lambda word: b"".join(map(self._encode_piece, self.split(word))))
+        self.words = Remembered(self._encode_word)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
+    def _encode_word(self, word: str) -> bytes:
+        pieces = self.split(word)
+        if len(pieces) > 1:
+            return b"".join([self.words[piece] for piece in pieces])
+        data = word.encode()
         whole = self.vocabulary.ranks.get(data)
         ids = [whole] if whole is not None else PrefixEncoding(self.vocabulary, data).tokens()
         return pack(f"<{len(ids)}I", *ids)
