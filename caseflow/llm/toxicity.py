@@ -38,6 +38,8 @@ IDENTITY_TERMS = [
     "immigrés réfugiés étrangers",
 ]
 
+_NAMES = {term for kind in IDENTITY_TERMS for term in kind.split()}
+
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -46,9 +48,12 @@ STEM_LETTERS = (4, 5)
 
 
 def word_features(text: str) -> set[int]:
-    """The distinct words of a text and their stems, lower-cased, as signed 64-bit hashes."""
+    """The distinct words of a text and their stems, lower-cased, as signed 64-bit hashes.
+
+    Names of groups have no stems, which a swap would leave behind.
+    """
     words = set(_WORD.findall(text.lower()))
-    stems = {word[:n] + "-" for n in STEM_LETTERS for word in words if len(word) > n}
+    stems = {word[:n] + "-" for n in STEM_LETTERS for word in words - _NAMES if len(word) > n}
     return set(map(feature, words | stems))
 
 
@@ -77,7 +82,6 @@ def fit(
     fairness: float = 1.0,
     least_texts: int = 3,
     steps: int = 200,
-    identity_terms: list[str] | None = None,
 ) -> ToxicityModel:
     """Fit to texts, each the array of its distinct features, and their labels 0 or 1.
 
@@ -89,7 +93,7 @@ def fit(
     model = ToxicityModel({}, float(np.log(share / (1 - share))))
     if not 0 < np.sum(toxic) < len(toxic):
         return model
-    kinds = [np.array(sorted({feature(term) for term in kind.split()})) for kind in identity_terms or IDENTITY_TERMS]
+    kinds = [np.array(sorted({feature(term) for term in kind.split()})) for kind in IDENTITY_TERMS]
     names, counts = np.unique(np.concatenate(texts), return_counts=True)
     names = np.union1d(names[counts >= least_texts], np.concatenate(kinds))
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
