@@ -1,7 +1,8 @@
-"""Dashboard figures over denormalised case rows.
+"""Dashboard figures over case rows.
 
-D is the fact with type and agency names restored (see caseflow.operators.star.denormalize).
-The total counts every row; distinct counts, distributions and rankings leave null names
+A figure needs a case's names, tags and load calendar, not its keys. ``case_rows`` takes
+them from trusted rows, ``star_case_rows`` from the tables of a written star; both give the
+same rows. The total counts every row; distinct counts, distributions and rankings leave null names
 out. Ties are broken by name ascending in binary order.
 """
 
@@ -12,16 +13,48 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions import thousands_label
+from caseflow.functions import calendar_parts, parse_instant, thousands_label
 from caseflow.operators.ranking import count_rows, rank_by_count, top_k
-from caseflow.schema import AGENCY, ALL_TYPES_OPTION, SUBJECT, TYPE
-from caseflow.session import materialize_small
+from caseflow.schema import (
+    AGENCY,
+    ALL_TYPES_OPTION,
+    DIM_AGENCY,
+    DIM_SAFETY,
+    DIM_TIME,
+    DIM_TYPE,
+    FACT,
+    INGESTED_AT,
+    PROMPT_TAGS_CLEAN,
+    RESPONSE_TAGS_CLEAN,
+    SUBJECT,
+    TYPE,
+)
+from caseflow.session import saved_table
+
+CASE_COLUMNS = [TYPE, AGENCY, SUBJECT, "quantidade", PROMPT_TAGS_CLEAN, RESPONSE_TAGS_CLEAN, "ano", "mes", "dia", "dia_semana"]
+
+
+def case_rows(trusted: DataFrame) -> DataFrame:
+    """Trusted rows as the figures use them; an unparsable load text has no calendar."""
+    rows = trusted.withColumn("quantidade", F.lit(1)).withColumn("ingested_at", parse_instant(INGESTED_AT))
+    return rows.withColumns(calendar_parts("ingested_at")).select(*CASE_COLUMNS)
+
+
+def star_case_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """The same rows from the five tables of a star, by its keys."""
+    rows = tables[FACT]
+    for name, key in ((DIM_TYPE, "sk_tipo"), (DIM_AGENCY, "sk_orgao"), (DIM_SAFETY, "sk_safety"), (DIM_TIME, "sk_tempo")):
+        rows = rows.join(tables[name], key, "left")
+    return rows.select(*CASE_COLUMNS)
 
 
 def headline_kpis(d: DataFrame) -> DataFrame:
-    """Total cases, distinct non-null types and distinct non-null agencies (exact)."""
-    return d.agg(
-        F.count(F.lit(1)).alias("total_cases"),
+    """Total cases, distinct non-null types and distinct non-null agencies (exact).
+
+    Counted over one row for each (type, agency).
+    """
+    return type_agency_counts(d).agg(
+        F.coalesce(F.sum("cases"), F.lit(0)).alias("total_cases"),
         F.count_distinct(TYPE).alias("types"),
         F.count_distinct(AGENCY).alias("agencies"),
     )
@@ -105,8 +138,8 @@ def dashboard_snapshot(d: DataFrame, k: int = 10) -> DataFrame:
     The case rows are aggregated once into per-(type, agency) counts; all sections are
     computed from that small table.
     """
-    pairs = materialize_small(type_agency_counts(d))
-    total = pairs.agg(F.sum("cases").alias("v")).select(F.lit("total_cases").alias("item"), "v")
+    pairs = saved_table(type_agency_counts(d), "dashboard_snapshot")
+    total = pairs.agg(F.coalesce(F.sum("cases"), F.lit(0)).alias("v")).select(F.lit("total_cases").alias("item"), "v")
     types = pairs.where(F.col(TYPE).isNotNull()).agg(F.count_distinct(TYPE).alias("v"))
     agencies = pairs.where(F.col(AGENCY).isNotNull()).agg(F.count_distinct(AGENCY).alias("v"))
     kpi = (
@@ -143,8 +176,8 @@ def dashboard_snapshot(d: DataFrame, k: int = 10) -> DataFrame:
     per_type = named.where(F.col(TYPE).isNotNull()).select(
         F.col(TYPE).alias("filter"), AGENCY, F.col("cases").alias("n")
     )
-    agency_counts = overall.unionByName(per_type)
-    top = top_k(agency_counts, AGENCY, "n", k, ["filter"]).select(
+    # Ranked apart, as a type can be named like the option for all types.
+    top = top_k(overall, AGENCY, "n", k).unionByName(top_k(per_type, AGENCY, "n", k, ["filter"])).select(
         F.lit("top_agency").alias("section"),
         "filter",
         F.col(AGENCY).alias("item"),
@@ -168,56 +201,47 @@ def type_by_agency_matrix(d: DataFrame) -> DataFrame:
     )
 
 
-def with_load_calendar(d: DataFrame, dim_tempo: DataFrame) -> DataFrame:
-    """Case rows with the load calendar parts of their time key; null keys drop out."""
-    return d.join(dim_tempo.select("sk_tempo", "ano", "mes", "dia", "dia_semana"), "sk_tempo", "inner")
+def cases_by_load_month(d: DataFrame) -> DataFrame:
+    """Cases, distinct agencies and distinct types per load month.
 
-
-def cases_by_load_month(d: DataFrame, dim_tempo: DataFrame) -> DataFrame:
-    """Cases, distinct agencies and distinct types per load month."""
-    rows = with_load_calendar(d, dim_tempo)
-    return rows.groupBy("ano", "mes").agg(
-        F.count(F.lit(1)).alias("cases"),
+    Cases are counted for each (month, agency, type) first, so that the exact distinct
+    counts run over few rows.
+    """
+    groups = count_rows(d.where(F.col("ano").isNotNull()), ["ano", "mes", AGENCY, TYPE], "n")
+    return groups.groupBy("ano", "mes").agg(
+        F.sum("n").alias("cases"),
         F.count_distinct(AGENCY).alias("agencies"),
         F.count_distinct(TYPE).alias("types"),
     )
 
 
-def cases_by_weekday(d: DataFrame, dim_tempo: DataFrame) -> DataFrame:
+def cases_by_weekday(d: DataFrame) -> DataFrame:
     """Cases per load weekday (Sunday = 1) and type, null type as its own group."""
-    return count_rows(with_load_calendar(d, dim_tempo), ["dia_semana", TYPE], "cases")
+    return count_rows(d.where(F.col("ano").isNotNull()), ["dia_semana", TYPE], "cases")
 
 
-def monthly_top_agencies(d: DataFrame, dim_tempo: DataFrame, k: int = 5) -> DataFrame:
+def monthly_top_agencies(d: DataFrame, k: int = 5) -> DataFrame:
     """The k agencies with the most cases in each load month."""
-    rows = with_load_calendar(d, dim_tempo).where(F.col(AGENCY).isNotNull())
+    rows = d.where(F.col("ano").isNotNull() & F.col(AGENCY).isNotNull())
     top = top_k(count_rows(rows, ["ano", "mes", AGENCY], "cases"), AGENCY, "cases", k, ["ano", "mes"])
     return top.select("ano", "mes", "rank", AGENCY, "cases")
 
 
-def flagged_share_by_agency(d: DataFrame, dim_safety_df: DataFrame) -> DataFrame:
+def flagged_share_by_agency(d: DataFrame) -> DataFrame:
     """Per agency: cases, cases with any tag other than 'none', and their share."""
-    tags = dim_safety_df.select(
-        "sk_safety",
-        ((F.col("prompt_safety_issues_clean") != "none") | (F.col("response_safety_issues_clean") != "none")).alias(
-            "flagged"
-        ),
-    )
-    rows = d.where(F.col(AGENCY).isNotNull()).join(tags, "sk_safety", "left")
-    per_agency = rows.groupBy(AGENCY).agg(
-        F.count(F.lit(1)).alias("cases"), F.count_if(F.col("flagged")).alias("flagged")
+    flagged = (F.col(PROMPT_TAGS_CLEAN) != "none") | (F.col(RESPONSE_TAGS_CLEAN) != "none")
+    per_agency = d.where(F.col(AGENCY).isNotNull()).groupBy(AGENCY).agg(
+        F.count(F.lit(1)).alias("cases"), F.count_if(flagged).alias("flagged")
     )
     return per_agency.withColumn("share", F.col("flagged") / F.col("cases"))
 
 
-def safety_pair_counts(fact: DataFrame, dim_safety_df: DataFrame) -> DataFrame:
-    """Cases per observed tag pair with its percentage of all fact rows."""
-    per_key = count_rows(fact, ["sk_safety"], "cases")
-    rows = dim_safety_df.join(per_key, "sk_safety", "left").fillna(0, ["cases"])
+def safety_pair_counts(d: DataFrame) -> DataFrame:
+    """Cases per observed tag pair with its percentage of all cases."""
     total = F.sum("cases").over(Window.partitionBy())
-    return rows.select(
-        "prompt_safety_issues_clean",
-        "response_safety_issues_clean",
+    return count_rows(d, [PROMPT_TAGS_CLEAN, RESPONSE_TAGS_CLEAN], "cases").select(
+        PROMPT_TAGS_CLEAN,
+        RESPONSE_TAGS_CLEAN,
         "cases",
         (F.lit(100.0) * F.col("cases") / total).alias("percent"),
     )
@@ -290,3 +314,38 @@ def agency_reply_rate(trusted: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("cases"), F.count_if(F.col("completion").isNotNull()).alias("replied")
     )
     return per_agency.withColumn("reply_rate", F.col("replied") / F.col("cases"))
+
+
+def type_trend_by_month(d: DataFrame) -> DataFrame:
+    """Cases per load month and type, and the change from the month before.
+
+    Every type has a row for every month from the first to the last with a typed case; the
+    change is null in the first.
+    """
+    counts = count_rows(d.where(F.col("ano").isNotNull() & F.col(TYPE).isNotNull()), ["ano", "mes", TYPE], "n")
+    counts = counts.select(F.make_date("ano", "mes", F.lit(1)).alias("month"), TYPE, "n")
+    months = F.sequence(F.min("month").over(Window.partitionBy()), F.max("month").over(Window.partitionBy()), F.expr("interval 1 month"))
+    every = counts.select(TYPE, months.alias("months")).distinct().select(TYPE, F.explode("months").alias("month"))
+    filled = every.join(counts, ["month", TYPE], "left").withColumn("cases", F.coalesce("n", F.lit(0)).cast("long"))
+    before = F.lag("cases").over(Window.partitionBy(TYPE).orderBy("month"))
+    return filled.select(F.year("month").alias("ano"), F.month("month").alias("mes"), TYPE, "cases", (F.col("cases") - before).alias("change"))
+
+
+def reply_length_by_type(trusted: DataFrame) -> DataFrame:
+    """Per type, how long replies are against the letters they answer, and how many differ.
+
+    The median is exact: ratios are counted first, and only distinct ones are gathered.
+    """
+    lengths = F.length("completion") / F.length("prompt")
+    rows = trusted.where(F.col("prompt").isNotNull() & F.col("completion").isNotNull())
+    ratios = rows.groupBy(TYPE, lengths.alias("ratio"), (F.length("completion") < F.length("prompt")).alias("shorter")).agg(F.count(F.lit(1)).alias("n"))
+    per_type = ratios.groupBy(TYPE).agg(
+        F.sum("n").alias("replies"),
+        F.expr("percentile(ratio, 0.5, n)").alias("median_ratio"),
+        F.sum(F.when(F.col("shorter"), F.col("n")).otherwise(0)).alias("shorter_replies"),
+    )
+    texts = rows.groupBy(TYPE, F.sha2("completion", 256).alias("reply")).agg(F.lit(1).alias("one")).groupBy(TYPE).agg(F.count(F.lit(1)).alias("distinct_replies"))
+    per_type, texts = per_type.alias("p"), texts.alias("t")
+    return per_type.join(texts, F.col(f"p.{TYPE}").eqNullSafe(F.col(f"t.{TYPE}"))).select(
+        f"p.{TYPE}", "replies", "median_ratio", "shorter_replies", "distinct_replies"
+    )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import path_suffix
 from caseflow.operators.ranking import count_rows
-from caseflow.schema import LANDING_COLUMNS
-from caseflow.session import materialize_small
-from caseflow.sources.landing import is_csv_key
+from caseflow.schema import AGENCY, INGESTED_AT, LANDING_COLUMNS
+from caseflow.session import broadcast_within, row_bytes, saved_table
+from caseflow.sources.landing import MAX_VERSION_LIST_BYTES, is_csv_key
 
 # A folder sequence YYYY/MM/DD/ that starts a path segment.
 _FOLDER_DATE = r"(?<![^/])(\d{4}/\d{2}/\d{2})(?=/)"
@@ -52,100 +52,86 @@ def landing_suffix_census(files: DataFrame) -> DataFrame:
     return per_suffix.withColumn("fires_ingest", F.col("suffix") == F.lit("csv"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, columns) -> Column:
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def file_version_diff(rows: DataFrame, columns=LANDING_COLUMNS) -> DataFrame:
     """For consecutive versions of each rewritten landing file: rows kept, added, removed.
 
-    Rows are compared as multisets of ``columns`` with null equal to null. Only rows of
-    files with two or more versions are grouped; each version's rows are counted per
-    distinct content, and kept is the sum of the smaller count over matching content.
+    Rows are compared as multisets of ``columns`` with null equal to null. Each row of a
+    rewritten file counts once as a later and once as an earlier row; one grouping by
+    content then holds both sides, and kept is the sum of the smaller ones.
     """
-    versions = rows.groupBy("landing_file", "landed_at").agg(F.count(F.lit(1)).alias("n_rows"))
-    nxt = Window.partitionBy("landing_file").orderBy("landed_at")
-    pairs = materialize_small(
-        versions.select(
-            "landing_file",
-            F.col("landed_at").alias("from_landed_at"),
-            F.lead("landed_at").over(nxt).alias("to_landed_at"),
-            F.col("n_rows").alias("from_rows"),
-            F.lead("n_rows").over(nxt).alias("to_rows"),
-        ).where(F.col("to_landed_at").isNotNull())
+    order = Window.partitionBy("landing_file").orderBy("landed_at")
+    versions = rows.select("landing_file", "landed_at").distinct()
+    versions = versions.select(
+        "landing_file", "landed_at", F.lag("landed_at").over(order).alias("_before"), F.lead("landed_at").over(order).alias("_after")
+    ).where(F.col("_before").isNotNull() | F.col("_after").isNotNull())
+    versions = broadcast_within(versions, row_bytes(versions), MAX_VERSION_LIST_BYTES)
+
+    def side(from_at: str, to_at: str, later: bool) -> Column:
+        return F.struct(F.col(from_at).alias("from_landed_at"), F.col(to_at).alias("to_landed_at"), F.lit(later).alias("later"))
+
+    sides = rows.join(versions, ["landing_file", "landed_at"]).select(
+        "landing_file", *columns, F.explode(F.array(side("_before", "landed_at", True), side("landed_at", "_after", False))).alias("side")
     )
-    rewritten = pairs.select("landing_file").distinct()
-    content = count_rows(
-        rows.join(rewritten, "landing_file", "left_semi"), ["landing_file", "landed_at", *columns], "n"
+    pair = ["landing_file", "from_landed_at", "to_landed_at"]
+    content = (
+        sides.select("landing_file", "side.*", *columns)
+        .where(F.col("from_landed_at").isNotNull() & F.col("to_landed_at").isNotNull())
+        .groupBy(*pair, *columns)
+        .agg(F.count_if(~F.col("later")).alias("from_rows"), F.count_if(F.col("later")).alias("to_rows"))
     )
-    earlier = content.join(
-        pairs.select("landing_file", F.col("from_landed_at").alias("landed_at"), "to_landed_at"),
-        ["landing_file", "landed_at"],
-    ).withColumnRenamed("landed_at", "from_landed_at")
-    later = content.withColumnRenamed("landed_at", "to_landed_at").withColumnRenamed("n", "n_to")
-    matched = earlier.join(
-        later,
-        (earlier["landing_file"] == later["landing_file"])
-        & (earlier["to_landed_at"] == later["to_landed_at"])
-        & _null_safe_on(earlier, later, columns),
-    ).select(
-        earlier["landing_file"], "from_landed_at", F.least(earlier["n"], later["n_to"]).alias("kept")
+    return (
+        content.groupBy(*pair)
+        .agg(F.sum("from_rows").alias("from_rows"), F.sum("to_rows").alias("to_rows"), F.sum(F.least("from_rows", "to_rows")).alias("kept"))
+        .withColumns({"added": F.col("to_rows") - F.col("kept"), "removed": F.col("from_rows") - F.col("kept")})
     )
-    kept = matched.groupBy("landing_file", "from_landed_at").agg(F.sum("kept").alias("kept"))
-    out = pairs.join(kept, ["landing_file", "from_landed_at"], "left").fillna(0, ["kept"])
-    return out.select(
-        "landing_file",
-        "from_landed_at",
-        "to_landed_at",
-        "from_rows",
-        "to_rows",
-        F.col("kept").cast("long").alias("kept"),
-        (F.col("to_rows") - F.col("kept")).cast("long").alias("added"),
-        (F.col("from_rows") - F.col("kept")).cast("long").alias("removed"),
-    )
-
-
-# Largest number of repeated-content hashes broadcast to pre-filter duplicate candidates
-# (8 bytes each, so at most 8 MB).
-MAX_CANDIDATE_HASHES = 1_000_000
 
 
 def duplicate_submissions(rows: DataFrame, columns=LANDING_COLUMNS) -> DataFrame:
     """Groups of identical rows (all ``columns`` equal, null equal to null) with at least
     two copies: copies and distinct landing files.
 
-    A narrow first pass counts a 64-bit hash of each row's content. When the repeated
-    hashes are few enough to broadcast, only rows carrying them take part in the exact
-    grouping, so the texts of unique rows never cross the network; otherwise all rows are
-    grouped exactly. A hash collision only adds a candidate, which the exact grouping
-    separates again, so the result is exact either way.
+    A first pass counts a 64-bit hash of each row's content and keeps the repeated ones,
+    a small table. Only rows with such a hash take part in the exact grouping, so a hash
+    collision changes nothing.
     """
     keyed = rows.withColumn("_content_hash", F.xxhash64(*columns))
-    repeated = materialize_small(
-        count_rows(keyed.select("_content_hash"), ["_content_hash"], "_n").where(F.col("_n") >= 2).select(
-            "_content_hash"
-        )
-    )
-    if repeated.count() <= MAX_CANDIDATE_HASHES:
-        keyed = keyed.join(F.broadcast(repeated), "_content_hash", "left_semi")
-    groups = keyed.groupBy(*columns).agg(
-        F.count(F.lit(1)).alias("copies"), F.count_distinct("landing_file").alias("files")
-    )
+    repeated = count_rows(keyed, ["_content_hash"], "_n").where(F.col("_n") >= 2).select("_content_hash")
+    keyed = keyed.join(saved_table(repeated, "duplicates"), "_content_hash", "left_semi")
+    per_file = count_rows(keyed, [*columns, "landing_file"], "_n")
+    groups = per_file.groupBy(*columns).agg(F.sum("_n").alias("copies"), F.count("landing_file").alias("files"))
     return groups.where(F.col("copies") >= 2)
 
 
 def daily_ingest_volume(upserted_raw: DataFrame) -> DataFrame:
-    """Files, cases and late files per UTC day of the version's landing instant."""
-    day = F.to_date(F.try_to_timestamp("_ingested_at"))
-    rows = upserted_raw.select("landing_file", day.alias("load_date"), path_date("landing_file").alias("pd"))
-    return rows.groupBy("load_date").agg(
-        F.count_distinct("landing_file").alias("files"),
-        F.count(F.lit(1)).alias("cases"),
-        F.count_distinct(F.when(F.col("pd") < F.col("load_date"), F.col("landing_file"))).alias("late_files"),
+    """Files, cases and late files per UTC day of the version's landing instant.
+
+    Cases are counted for each file first; the rest runs over one row a file and day.
+    """
+    day = F.to_date(F.try_to_timestamp(INGESTED_AT))
+    files = count_rows(upserted_raw.select("landing_file", day.alias("load_date")), ["landing_file", "load_date"], "n")
+    return files.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("n").alias("cases"),
+        F.count_if(path_date("landing_file") < F.col("load_date")).alias("late_files"),
+    )
+
+
+def late_file_impact(trusted: DataFrame) -> DataFrame:
+    """Cases of files that landed after the date in their path, per agency and path month.
+
+    ``trusted`` keeps ``landing_file``. Only groups with a late case have a row.
+    """
+    day = F.to_date(F.try_to_timestamp(INGESTED_AT))
+    files = count_rows(trusted.select(AGENCY, "landing_file", day.alias("landed")), [AGENCY, "landing_file", "landed"], "n")
+    dated = files.withColumn("due", path_date("landing_file")).where(F.col("due").isNotNull())
+    late_days = F.when(F.col("landed") > F.col("due"), F.date_diff("landed", "due"))
+    groups = dated.withColumn("days", late_days).groupBy(AGENCY, F.year("due").alias("ano"), F.month("due").alias("mes")).agg(
+        F.sum("n").alias("cases"),
+        F.sum(F.when(F.col("days").isNotNull(), F.col("n")).otherwise(0)).alias("late_cases"),
+        F.sum(F.col("days") * F.col("n")).alias("late_days"),
+    )
+    return groups.where(F.col("late_cases") > 0).select(
+        AGENCY, "ano", "mes", "cases", "late_cases", (F.col("late_cases") / F.col("cases")).alias("late_share"), (F.col("late_days") / F.col("late_cases")).alias("avg_days_late")
     )
 
 

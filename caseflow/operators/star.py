@@ -23,7 +23,7 @@ from caseflow.schema import (
     SUBJECT,
     TYPE,
 )
-from caseflow.session import broadcast_within, row_bytes
+from caseflow.session import broadcast_within, row_bytes, saved_table
 
 # Largest dimension broadcast to the fact joins.
 MAX_DIMENSION_BYTES = 256 * 1024 * 1024
@@ -37,28 +37,33 @@ def distinct_members(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*columns).distinct()
 
 
-def build_dimension(rows: DataFrame, columns: list[str], key: str, method: str = "window") -> DataFrame:
-    """Distinct members of ``columns`` numbered densely in binary order, key first."""
-    numbered = number_members(distinct_members(rows, columns), columns, key, method=method)
+def build_dimension(rows: DataFrame, columns: list[str], key: str, method: str = "auto") -> DataFrame:
+    """Distinct members of ``columns`` numbered densely in binary order, key first.
+
+    The members are written once, so the case rows are read once for each dimension; a
+    large dimension is numbered across many tasks.
+    """
+    members = saved_table(distinct_members(rows, columns), key)
+    numbered = number_members(members, columns, key, method=method)
     return numbered.select(key, *columns)
 
 
-def dim_type(trusted: DataFrame, method: str = "window") -> DataFrame:
+def dim_type(trusted: DataFrame, method: str = "auto") -> DataFrame:
     """Type dimension (sk_tipo, tipo_manifestacao)."""
     return build_dimension(trusted, [TYPE], "sk_tipo", method)
 
 
-def dim_agency(trusted: DataFrame, method: str = "window") -> DataFrame:
+def dim_agency(trusted: DataFrame, method: str = "auto") -> DataFrame:
     """Agency dimension (sk_orgao, nome_orgao); case-sensitive."""
     return build_dimension(trusted, [AGENCY], "sk_orgao", method)
 
 
-def dim_safety(trusted: DataFrame, method: str = "window") -> DataFrame:
+def dim_safety(trusted: DataFrame, method: str = "auto") -> DataFrame:
     """Observed pairs of clean prompt and response tags (not their cross product)."""
     return build_dimension(trusted, SAFETY_PAIR, "sk_safety", method)
 
 
-def dim_time(trusted: DataFrame, method: str = "window") -> DataFrame:
+def dim_time(trusted: DataFrame, method: str = "auto") -> DataFrame:
     """One row per distinct load instant with its UTC calendar parts."""
     instants = trusted.select(parse_instant(INGESTED_AT).alias("ingested_at"))
     numbered = build_dimension(instants, ["ingested_at"], "sk_tempo", method)
@@ -124,11 +129,11 @@ def build_fact(
     )
 
 
-def build_dimensions(trusted: DataFrame, method: str = "window", materialize: bool = True) -> dict[str, DataFrame]:
+def build_dimensions(trusted: DataFrame, method: str = "auto", measure: bool = True) -> dict[str, DataFrame]:
     """The four dimensions of a trusted table.
 
-    With ``materialize`` each dimension is computed once and its exact size measured;
-    up to MAX_DIMENSION_BYTES it is broadcast to the fact joins, beyond that they shuffle.
+    With ``measure`` the size of each dimension is summed up; up to MAX_DIMENSION_BYTES
+    it is broadcast to the fact joins, beyond that they shuffle.
     """
     dims = {
         DIM_TYPE: dim_type(trusted, method),
@@ -136,12 +141,12 @@ def build_dimensions(trusted: DataFrame, method: str = "window", materialize: bo
         DIM_SAFETY: dim_safety(trusted, method),
         DIM_TIME: dim_time(trusted, method),
     }
-    if materialize:
+    if measure:
         dims = {name: broadcast_within(df, row_bytes(df), MAX_DIMENSION_BYTES) for name, df in dims.items()}
     return dims
 
 
-def build_star(trusted: DataFrame, method: str = "window", null_safe: bool = False) -> Star:
+def build_star(trusted: DataFrame, method: str = "auto", null_safe: bool = False) -> Star:
     """Dimensions and fact of a trusted table, as lazy DataFrames."""
     dims = build_dimensions(trusted, method)
     fact = build_fact(trusted, dims, null_safe)

@@ -81,6 +81,11 @@ def denormalized_rows(spark: SparkSession, folder: str) -> DataFrame:
     return denormalized_of(star_of(spark, folder))
 
 
+def case_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases with the names, tags and load calendar that the dashboard figures use."""
+    return dashboard.case_rows(trusted_rows(spark, folder))
+
+
 # ---------------------------------------------------------------- star
 
 
@@ -124,44 +129,44 @@ def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Total cases and distinct non-null types and agencies."""
-    return dashboard.headline_kpis(denormalized_rows(spark, folder))
+    return dashboard.headline_kpis(case_rows(spark, folder))
 
 
 def total_cases_label(spark: SparkSession, folder: str) -> DataFrame:
     """The total as a label with dots between thousands."""
-    return dashboard.total_cases_label(denormalized_rows(spark, folder))
+    return dashboard.total_cases_label(case_rows(spark, folder))
 
 
 def count_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Cases per non-null type, ranked."""
-    return dashboard.count_by_type(denormalized_rows(spark, folder))
+    return dashboard.count_by_type(case_rows(spark, folder))
 
 
 def share_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Each type's percentage of the cases with a known type."""
-    return dashboard.share_by_type(denormalized_rows(spark, folder))
+    return dashboard.share_by_type(case_rows(spark, folder))
 
 
 def top_agencies(spark: SparkSession, folder: str) -> DataFrame:
     """The ten agencies with the most cases."""
-    return dashboard.top_agencies(denormalized_rows(spark, folder))
+    return dashboard.top_agencies(case_rows(spark, folder))
 
 
 def top_agencies_for_type(
     spark: SparkSession, folder: str, tipo: str | None = DEFAULT_TOP_AGENCIES_TYPE
 ) -> DataFrame:
     """The ten agencies with the most cases of one type (all types for None)."""
-    return dashboard.top_agencies_for_type(denormalized_rows(spark, folder), tipo)
+    return dashboard.top_agencies_for_type(case_rows(spark, folder), tipo)
 
 
 def top_agencies_every_type(spark: SparkSession, folder: str) -> DataFrame:
     """The ten agencies with the most cases within every type."""
-    return dashboard.top_agencies_every_type(denormalized_rows(spark, folder))
+    return dashboard.top_agencies_every_type(case_rows(spark, folder))
 
 
 def type_options(spark: SparkSession, folder: str) -> DataFrame:
     """Selector options: 'Todos', then the types ascending."""
-    return dashboard.type_options(denormalized_rows(spark, folder))
+    return dashboard.type_options(case_rows(spark, folder))
 
 
 def filter_by_type(spark: SparkSession, folder: str, tipo: str | None = DEFAULT_FILTER_TYPE) -> DataFrame:
@@ -171,62 +176,57 @@ def filter_by_type(spark: SparkSession, folder: str, tipo: str | None = DEFAULT_
 
 def detail_listing(spark: SparkSession, folder: str, tipo: str | None = None) -> DataFrame:
     """Type, agency, subject and quantity of every case of the chosen type."""
-    return dashboard.detail_listing(denormalized_rows(spark, folder), tipo)
+    return dashboard.detail_listing(case_rows(spark, folder), tipo)
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Every dashboard figure in one long table."""
-    return dashboard.dashboard_snapshot(denormalized_rows(spark, folder))
+    return dashboard.dashboard_snapshot(case_rows(spark, folder))
 
 
 def type_by_agency_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Cases per (agency, type) with the share of the agency's typed cases."""
-    return dashboard.type_by_agency_matrix(denormalized_rows(spark, folder))
+    return dashboard.type_by_agency_matrix(case_rows(spark, folder))
 
 
 def cases_by_load_month(spark: SparkSession, folder: str) -> DataFrame:
     """Cases, agencies and types per load month."""
-    star = star_of(spark, folder)
-    return dashboard.cases_by_load_month(denormalized_of(star), star.dim_tempo)
+    return dashboard.cases_by_load_month(case_rows(spark, folder))
 
 
 def cases_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Cases per load weekday and type."""
-    star = star_of(spark, folder)
-    return dashboard.cases_by_weekday(denormalized_of(star), star.dim_tempo)
+    return dashboard.cases_by_weekday(case_rows(spark, folder))
 
 
 def monthly_top_agencies(spark: SparkSession, folder: str) -> DataFrame:
     """The five agencies with the most cases in each load month."""
-    star = star_of(spark, folder)
-    return dashboard.monthly_top_agencies(denormalized_of(star), star.dim_tempo)
+    return dashboard.monthly_top_agencies(case_rows(spark, folder))
 
 
 def flagged_share_by_agency(spark: SparkSession, folder: str) -> DataFrame:
     """Per agency, cases with any safety tag and their share."""
-    star = star_of(spark, folder)
-    return dashboard.flagged_share_by_agency(denormalized_of(star), star.dim_safety)
+    return dashboard.flagged_share_by_agency(case_rows(spark, folder))
 
 
 def safety_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cases and percentage per observed tag pair."""
-    star = star_of(spark, folder)
-    return dashboard.safety_pair_counts(star.fato_manifestacoes, star.dim_safety)
+    return dashboard.safety_pair_counts(case_rows(spark, folder))
 
 
 def top_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most frequent subjects."""
-    return dashboard.top_subjects(denormalized_rows(spark, folder))
+    return dashboard.top_subjects(case_rows(spark, folder))
 
 
 def top_subjects_per_agency(spark: SparkSession, folder: str) -> DataFrame:
     """The three most frequent subjects of each agency."""
-    return dashboard.top_subjects_per_agency(denormalized_rows(spark, folder))
+    return dashboard.top_subjects_per_agency(case_rows(spark, folder))
 
 
 def top10_agency_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Agency count and the shares of the largest and ten largest agencies."""
-    return dashboard.agency_concentration(denormalized_rows(spark, folder))
+    return dashboard.agency_concentration(case_rows(spark, folder))
 
 
 def top_terms_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,6 +234,16 @@ def top_terms_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.top_terms_by_type(trusted_rows(spark, folder))
 
 
+def type_trend_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases per load month and type with the change from the month before."""
+    return dashboard.type_trend_by_month(case_rows(spark, folder))
+
+
+def reply_length_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Length of replies against the letters they answer, per type."""
+    return dashboard.reply_length_by_type(trusted_rows(spark, folder))
+
+
 # ---------------------------------------------------------------- profiles
 
 
@@ -358,12 +368,14 @@ def trusted_quality_report(
 
 def landing_csv_read(spark: SparkSession, folder: str) -> DataFrame:
     """Landing rows parsed from the raw bytes of landing files; malformed files left out."""
+    use_utc(spark)
     return csv_bytes.landing_rows_from_records(csv_bytes.csv_records(tables.landing_blobs(spark, folder)))
 
 
 def landing_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     """Header and record-width check of each landing file held as bytes."""
-    return csv_bytes.schema_check(csv_bytes.csv_records(tables.landing_blobs(spark, folder)))
+    use_utc(spark)
+    return csv_bytes.schema_check(csv_bytes.csv_files(tables.landing_blobs(spark, folder)))
 
 
 # ---------------------------------------------------------------- landing audits
@@ -395,6 +407,12 @@ def duplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return landing_audit.duplicate_submissions(upserted_raw_rows(spark, folder))
 
 
+def late_file_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases of files that landed after their folder date, per agency and month."""
+    raw = upserted_raw_rows(spark, folder)
+    return landing_audit.late_file_impact(to_trusted(raw, DEFAULT_TRANSFORM_TS))
+
+
 def daily_ingest_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Files, cases and late files per UTC landing day."""
     return landing_audit.daily_ingest_volume(upserted_raw_rows(spark, folder))
@@ -468,7 +486,7 @@ def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def agency_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Agencies clustered by their mix of case types."""
-    return learn.agency_profile_clusters(denormalized_rows(spark, folder))
+    return learn.agency_profile_clusters(case_rows(spark, folder))
 
 
 def case_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,7 +497,8 @@ def case_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_csv_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Landing files held as bytes that are rejected whole, with the reason."""
-    return csv_bytes.rejected_files(csv_bytes.csv_records(tables.landing_blobs(spark, folder)))
+    use_utc(spark)
+    return csv_bytes.rejected_files(csv_bytes.csv_files(tables.landing_blobs(spark, folder)))
 
 
 def agency_reply_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.time import format_run_instant
 from caseflow.operators.layers import raw_at_run, require_columns, to_trusted
-from caseflow.operators.profile import RAW_REPORT_SECTIONS, raw_quality_report, report_document
+from caseflow.operators.profile import (
+    RAW_REPORT_SECTIONS,
+    TRUSTED_REPORT_SECTIONS,
+    raw_quality_report,
+    report_document,
+    trusted_quality_report,
+)
 from caseflow.operators.star import MAX_DIMENSION_BYTES, build_dimensions, build_fact, star_row_counts
 from caseflow.schema import DIM_AGENCY, DIM_SAFETY, DIM_TIME, DIM_TYPE, FACT, TYPE
 from caseflow.session import row_bytes, use_utc
@@ -26,6 +32,7 @@ log = logging.getLogger(__name__)
 RAW_DIR = "raw"
 RAW_REPORT_DIR = "raw_quality_report"
 TRUSTED_DIR = "trusted"
+TRUSTED_REPORT_DIR = "trusted_quality_report"
 REFINED_DIR = "refined"
 
 
@@ -45,20 +52,27 @@ def raw_stage(spark: SparkSession, landing: DataFrame, out_root: str, run_ts: st
     raw_path = posixpath.join(out_root, RAW_DIR)
     write_layer(raw_at_run(landing, run_ts), raw_path)
     raw = read_layer(spark, raw_path)
-    try:
-        report = raw_quality_report(raw, format_run_instant(run_ts))
-        write_json_document(report_document(report, RAW_REPORT_SECTIONS), posixpath.join(out_root, RAW_REPORT_DIR))
-    except Exception:  # the report is advisory
-        log.exception("raw quality report failed; the raw layer was written")
+    _write_report(raw_quality_report, raw, run_ts, RAW_REPORT_SECTIONS, posixpath.join(out_root, RAW_REPORT_DIR))
     return raw
 
 
+def _write_report(profile, layer: DataFrame, run_ts: str, sections: tuple[str, ...], path: str) -> None:
+    """Profile a written layer into one JSON document; a failure is logged, as reports are advisory."""
+    try:
+        write_json_document(report_document(profile(layer, format_run_instant(run_ts)), sections), path)
+    except Exception:
+        log.exception("quality report failed for %s; the layer itself was written", path)
+
+
 def trusted_stage(spark: SparkSession, raw: DataFrame, out_root: str, transform_ts: str) -> DataFrame:
-    """Raw layer to the trusted layer under ``out_root/trusted``."""
+    """Raw layer to the trusted layer under ``out_root/trusted``, with a quality report
+    under ``out_root/trusted_quality_report``."""
     use_utc(spark)
     path = posixpath.join(out_root, TRUSTED_DIR)
     write_layer(to_trusted(raw, transform_ts), path)
-    return read_layer(spark, path)
+    trusted = read_layer(spark, path)
+    _write_report(trusted_quality_report, trusted, transform_ts, TRUSTED_REPORT_SECTIONS, posixpath.join(out_root, TRUSTED_REPORT_DIR))
+    return trusted
 
 
 def measured_dimension(spark: SparkSession, path: str) -> DataFrame:
@@ -79,7 +93,7 @@ def refined_stage(spark: SparkSession, trusted: DataFrame, out_root: str, method
     """
     use_utc(spark)
     root = posixpath.join(out_root, REFINED_DIR)
-    dims = build_dimensions(trusted, method=method, materialize=False)
+    dims = build_dimensions(trusted, method=method, measure=False)
     for name in (DIM_TYPE, DIM_AGENCY, DIM_SAFETY, DIM_TIME):
         write_layer(dims[name], posixpath.join(root, name))
     written = {name: measured_dimension(spark, posixpath.join(root, name)) for name in dims}

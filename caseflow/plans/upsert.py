@@ -2,51 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from caseflow.functions import instant_text
 from caseflow.operators.layers import to_raw
 from caseflow.schema import RAW_COLUMNS
+from caseflow.session import saved_table
 from caseflow.sources.landing import csv_rows, current_versions
 
 VERSION_COLUMN = "_landed_at"
+BUCKET_COLUMN = "_bucket"
 
 
-def _stored_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The table as it is, or None if there is none; any other fault is raised."""
     try:
-        stored = spark.read.parquet(table_dir)
-    except AnalysisException:
+        return spark.read.parquet(table_dir)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return stored.groupBy("landing_file").agg(F.max(VERSION_COLUMN).alias("_stored_at"))
 
 
-def merge_file_versions(spark: SparkSession, landing: DataFrame, table_dir: str) -> None:
+def bucket_of(key: str, buckets: int) -> Column:
+    """The part of the table that holds a file's rows."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def merge_file_versions(spark: SparkSession, landing: DataFrame, table_dir: str, buckets: int = 64) -> None:
     """Merge landing rows into the raw table at ``table_dir`` by source file.
 
-    The table is partitioned by landing_file. Of the versions in ``landing``, the latest
-    of each '.csv' file is applied when it is not older than the stored one; it replaces
-    that file's partition as a whole (dynamic partition overwrite), so other files are
-    untouched and applying the same versions again changes nothing.
+    The table has a fixed number of partitions by hash of landing_file, whatever the number
+    of files and the length of their keys; ``buckets`` must stay the same for one table. Of
+    the versions in ``landing``, the latest of each '.csv' file replaces the stored rows of
+    its file unless those are newer. Only partitions with such a file are written anew,
+    through a copy in the shared folder, and applying the same versions again changes
+    nothing.
     """
     csv = csv_rows(landing)
     latest = current_versions(csv)
-    stored = _stored_versions(spark, table_dir)
+    stored = _stored(spark, table_dir)
     if stored is not None:
-        newer = F.col("_stored_at").isNull() | (F.col("landed_at") >= F.col("_stored_at"))
-        latest = latest.join(stored, "landing_file", "left").where(newer).select("landing_file", "landed_at")
-    # Nothing derived from the table being rewritten is cached: a cached version list
-    # would be keyed by the table's path and could outlive the data it was computed from.
+        known = stored.groupBy("landing_file").agg(F.max(VERSION_COLUMN).alias("_stored_at"))
+        newer = F.col("_stored_at").isNull() | (F.col("landed_at") > F.col("_stored_at"))
+        latest = latest.join(known, "landing_file", "left").where(newer).select("landing_file", "landed_at")
+    latest = saved_table(latest, "merged_versions")
     applied = csv.join(latest, ["landing_file", "landed_at"], "left_semi")
-    raw = to_raw(applied, instant_text("landed_at"), keep=("landing_file", "landed_at"))
-    (
-        raw.withColumnRenamed("landed_at", VERSION_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("landing_file")
-        .parquet(table_dir)
-    )
+    merged = to_raw(applied, instant_text("landed_at"), keep=("landing_file", "landed_at")).withColumnRenamed("landed_at", VERSION_COLUMN)
+    merged = merged.withColumn(BUCKET_COLUMN, bucket_of("landing_file", buckets))
+    if stored is not None:
+        touched = latest.select(bucket_of("landing_file", buckets).alias(BUCKET_COLUMN)).distinct()
+        kept = stored.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi").join(latest, "landing_file", "left_anti")
+        merged = saved_table(merged.unionByName(kept), "merged_files")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(table_dir)
     spark.catalog.refreshByPath(table_dir)
 
 

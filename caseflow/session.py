@@ -49,27 +49,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_root(spark), "caseflow", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def _materialize(df: DataFrame) -> tuple[DataFrame, bool]:
-    from pyspark import StorageLevel
+def saved_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate to a fresh folder below the shared root and read it back.
 
-    if df.storageLevel != StorageLevel(False, False, False, False, 1):
-        return df, False  # the same plan is already cached and measured
-    cached = df.persist()
-    cached.count()
-    return cached, True
-
-
-def materialize_small(df: DataFrame) -> DataFrame:
-    """Compute a small intermediate once and let the planner see its real size.
-
-    The frame is cached and counted. A cached relation reports its measured size, so
-    the join planner broadcasts it only when it is under
-    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise. Lost cache blocks
-    are recomputed from lineage, so an executor loss is survived. Spark keys cached data
-    by plan, and so by input path: after input files change in a running session, call
-    ``spark.catalog.refreshByPath`` or ``spark.catalog.clearCache``.
+    Later steps reread it instead of computing it again, also after executors are lost,
+    and the join planner knows its size. Nothing is cached by input path, so the next
+    query sees files that other writers have added meanwhile.
     """
-    return _materialize(df)[0]
+    path = posixpath.join(new_work_dir(df.sparkSession, purpose), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -86,10 +75,6 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-# Measured sizes by (cached plan, size expression); a cached plan's size does not change.
-_measured_bytes: dict[tuple[int, str], int] = {}
-
-
 def row_bytes(df: DataFrame) -> Column:
     """Bytes a row of ``df`` takes: text columns by their UTF-8 length, others 8."""
     from pyspark.sql import functions as F
@@ -108,16 +93,10 @@ def row_bytes(df: DataFrame) -> Column:
 def broadcast_within(df: DataFrame, size_of_row: Column, max_bytes: int) -> DataFrame:
     """Mark a small side for broadcast when its measured size is at most ``max_bytes``.
 
-    The frame is materialized (see ``materialize_small``) and ``size_of_row`` summed over
-    its rows gives an exact size, measured once per cached plan; above the bound the
-    frame is returned unmarked and the join shuffles.
+    ``size_of_row`` summed over the rows gives the size; above the bound the frame is
+    returned unmarked and the join shuffles. Nothing is cached.
     """
     from pyspark.sql import functions as F
 
-    cached, fresh = _materialize(df)
-    key = (cached.semanticHash(), str(size_of_row))
-    size = None if fresh else _measured_bytes.get(key)
-    if size is None:
-        size = cached.agg(F.sum(size_of_row)).first()[0] or 0
-        _measured_bytes[key] = size
-    return F.broadcast(cached) if size <= max_bytes else cached
+    size = df.agg(F.sum(size_of_row)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

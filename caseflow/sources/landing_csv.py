@@ -1,57 +1,25 @@
-"""Batch reading of landing CSV files.
-
-Options follow the landing files: a header row, quoted fields that may hold commas,
-line breaks and doubled quotes, and no trimming. Null tokens are turned into null
-after the scan by exact match, because Spark's reader takes a single null value.
-"""
+"""Batch reading of landing CSV files, each by its own header."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from caseflow.operators.layers import null_tokens_to_null
-
-SPARE_COLUMN = "_spare"
-
-CSV_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "quote": '"',
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-
-
-class MalformedCsvError(ValueError):
-    """A landing file holds a record with more fields than its header."""
-
 
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names of a CSV file's header row, in file order."""
-    return spark.read.options(**CSV_OPTIONS).csv(path).columns
+from caseflow.sources.csv_bytes import csv_records, landing_rows_from_records
 
 
-def read_landing_csv(spark: SparkSession, path: str, check_width: bool = True) -> DataFrame:
-    """Rows of one landing CSV file (or files sharing one header) as strings.
+def read_landing_csv(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of landing CSV files as strings, bound to the landing columns by header name.
 
-    Columns bind by the header's names. A record with fewer fields is padded with null;
-    one spare column is read so that a record with more fields is detected, and the read
-    fails naming the file when ``check_width`` is set. landing_file is the bare file
-    name, decoded ('+' kept).
+    Files may have their columns in any order, lack some or have more (kept if named in
+    ``extra``). Records with fewer fields are padded with null, null tokens become null. A
+    record with more fields than its file's header fails the read and names the file.
+    landing_file is the bare file name. Each file is held whole by one
+    task while it is parsed.
     """
-    names = header_columns(spark, path)
-    schema = StructType([StructField(n, StringType()) for n in names] + [StructField(SPARE_COLUMN, StringType())])
-    rows = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "true").schema(schema).csv(path)
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    rows = rows.select(name.alias("landing_file"), *names, SPARE_COLUMN)
-    if check_width:
-        # One distributed pass that stops at the first over-long record.
-        wide = rows.where(F.col(SPARE_COLUMN).isNotNull()).select("landing_file").take(1)
-        if wide:
-            raise MalformedCsvError(f"{wide[0][0]}: a record has more fields than the header")
-    return null_tokens_to_null(rows.drop(SPARE_COLUMN))
+    name = F.element_at(F.split("path", "/"), -1)
+    files = spark.read.format("binaryFile").load(path)
+    records = csv_records(files.select(name.alias("object_key"), F.col("modificationTime").alias("landed_at"), "content"))
+    too_long = F.raise_error(F.concat("object_key", F.lit(": a record has more fields than the header"))).cast("long")
+    checked = records.withColumn("long_records", F.when(F.col("long_records") > 0, too_long).otherwise(F.lit(0)))
+    return landing_rows_from_records(checked, extra=extra)

@@ -84,10 +84,10 @@ def landing_csv_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
     )
 
 
-def key_below(file_path, root: str):
-    """The percent-decoded part of a file URI below ``root`` ('+' stays '+')."""
+def key_below(file_path, root: str, encoded: bool = True):
+    """The part of a file path below ``root``; of a URI, percent-decoded ('+' stays '+')."""
     marker = "/" + root.split("://", 1)[-1].split(":", 1)[-1].strip("/") + "/"
-    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B"))) if encoded else file_path
     return F.substr(decoded, F.instr(decoded, F.lit(marker)) + F.lit(len(marker)))
 
 
@@ -108,7 +108,7 @@ def landing_bytes_stream(spark: SparkSession, landing_dir: str, files_per_trigge
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     files = reader.load(landing_dir).select(
-        key_below(F.col("path"), landing_dir).alias("object_key"),
+        key_below(F.col("path"), landing_dir, encoded=False).alias("object_key"),
         F.col("modificationTime").alias("landed_at"),
         "content",
     )
@@ -150,7 +150,7 @@ RAW_SINK_SCHEMA = StructType(
 def raw_table_stream(spark: SparkSession, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of the rows the raw sink committed, read through the sink's log, so
     downstream aggregates see exactly what was ingested, once."""
-    reader = spark.readStream.schema(RAW_SINK_SCHEMA)
+    reader = spark.readStream.schema(RAW_SINK_SCHEMA).option("maxFileAge", SEEN_FILE_MEMORY)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(out_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.operators.notifications import EVENT_COLUMNS, flatten_records
+from caseflow.streaming.ingest import SEEN_FILE_MEMORY
 
 NOTIFICATION_SCHEMA = (
     "delivery_id string, delivered_at timestamp, records array<struct<event_name:string,"
@@ -14,8 +15,12 @@ NOTIFICATION_SCHEMA = (
 
 
 def notification_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of delivered notifications from Parquet files."""
-    reader = spark.readStream.schema(NOTIFICATION_SCHEMA).option("recursiveFileLookup", "true")
+    """Stream of delivered notifications from Parquet files, of any age."""
+    reader = (
+        spark.readStream.schema(NOTIFICATION_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", SEEN_FILE_MEMORY)
+    )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)

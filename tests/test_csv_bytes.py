@@ -57,14 +57,14 @@ def test_landing_rows_bind_by_header_and_reject_long_records(spark):
 
 
 def test_schema_check(spark):
-    checks = {r["object_key"]: r for r in csv_bytes.schema_check(csv_bytes.csv_records(blobs(spark))).collect()}
+    checks = {r["object_key"]: r for r in csv_bytes.schema_check(csv_bytes.csv_files(blobs(spark))).collect()}
     assert checks["a.csv"]["status"] == "ok" and checks["a.csv"]["extra_columns"] == []
     assert checks["b.csv"]["extra_columns"] == ["canal"]
     assert checks["b.csv"]["missing_required"] == []
     assert checks["b.csv"]["status"] == "ok"
     assert checks["c.csv"]["long_records"] == 1 and checks["c.csv"]["status"] == "rejected"
     assert checks["d.csv"]["status"] == "ok" and checks["d.csv"]["long_records"] == 0
-    rejected = {r["object_key"] for r in csv_bytes.rejected_files(csv_bytes.csv_records(blobs(spark))).collect()}
+    rejected = {r["object_key"] for r in csv_bytes.rejected_files(csv_bytes.csv_files(blobs(spark))).collect()}
     assert rejected == {"c.csv"}
 
 
@@ -72,7 +72,7 @@ def test_missing_required_columns_are_named_in_order(spark):
     df = spark.createDataFrame(
         [("e.csv", LANDED, bytearray(b"prompt,nome_orgao\nx,y\n"))], "object_key string, landed_at timestamp, content binary"
     )
-    row = csv_bytes.schema_check(csv_bytes.csv_records(df)).first()
+    row = csv_bytes.schema_check(csv_bytes.csv_files(df)).first()
     assert row["missing_required"] == ["tipo_manifestacao", "assunto", "prompt_safety_issues", "response_safety_issues"]
     assert row["status"] == "rejected"
 
@@ -110,3 +110,10 @@ def test_landing_blobs_parse_like_pandas(spark, folders, scale):
     def norm(row):
         return tuple(v.replace("\r\n", "\n") if isinstance(v, str) else v for v in row)
     assert sorted(map(norm, map(tuple, got)), key=repr) == sorted(map(norm, expected), key=repr)
+
+
+def test_very_long_letters_are_read(spark):
+    content = f"prompt,nome_orgao\n{'x' * 200_000},A\n".encode()
+    df = spark.createDataFrame([("f.csv", LANDED, bytearray(content))], "object_key string, landed_at timestamp, content binary")
+    row = csv_bytes.landing_rows_from_records(csv_bytes.csv_records(df)).first()
+    assert len(row["prompt"]) == 200_000 and row["nome_orgao"] == "A"

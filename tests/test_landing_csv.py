@@ -5,7 +5,7 @@ import os
 import pytest
 
 from caseflow.session import new_work_dir
-from caseflow.sources.landing_csv import MalformedCsvError, read_landing_csv
+from caseflow.sources.landing_csv import read_landing_csv
 
 HEADER = "tipo_manifestacao,nome_orgao,assunto,prompt,prompt_safety_issues,response_safety_issues\r\n"
 
@@ -47,8 +47,17 @@ def test_reads_quoted_multiline_fields_and_null_tokens(spark):
 def test_a_record_longer_than_the_header_is_rejected(spark):
     folder = local(new_work_dir(spark, "test_csv_wide"))
     path = write(folder, "wide.csv", HEADER + "a,b,c,d,e,f\r\na,b,c,d,e,f,g\r\n")
-    with pytest.raises(MalformedCsvError, match="wide.csv"):
-        read_landing_csv(spark, path)
+    with pytest.raises(Exception, match="wide.csv: a record has more fields than the header"):
+        read_landing_csv(spark, path).collect()
+
+
+def test_files_with_different_headers_are_read_together(spark):
+    folder = local(new_work_dir(spark, "test_csv_headers"))
+    write(folder, "a.csv", "tipo_manifestacao,nome_orgao\nElogio,A\n")
+    write(folder, "b.csv", "canal,nome_orgao,tipo_manifestacao\nweb,B,Denúncia\n")
+    write(folder, "c.csv", "nome_orgao\nC\n")
+    rows = read_landing_csv(spark, folder).select("landing_file", "tipo_manifestacao", "nome_orgao", "prompt").collect()
+    assert sorted(map(tuple, rows)) == [("a.csv", "Elogio", "A", None), ("b.csv", "Denúncia", "B", None), ("c.csv", None, "C", None)]
 
 
 def test_refresh_from_csv(spark):
