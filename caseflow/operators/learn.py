@@ -91,8 +91,8 @@ def case_type_training_rows(trusted: DataFrame) -> DataFrame:
     )
 
 
-def train_case_type_model(train: DataFrame, features: int = 1 << 20) -> PipelineModel:
-    """Multinomial naive Bayes over all words of the letters, hashed to ``features`` counters.
+def train_case_type_model(train: DataFrame, features: int = 1 << 16) -> PipelineModel:
+    """Complement naive Bayes over all words of the letters, hashed to ``features`` counters.
 
     One distributed pass; only the per-class weights reach the driver. Labels are indexed
     from the training rows only."""
@@ -101,7 +101,7 @@ def train_case_type_model(train: DataFrame, features: int = 1 << 20) -> Pipeline
             StringIndexer(inputCol=TYPE, outputCol="label", stringOrderType="alphabetAsc"),
             RegexTokenizer(inputCol=PROMPT, outputCol="words", pattern=r"[^\p{L}\p{M}]+", minTokenLength=3),
             HashingTF(inputCol="words", outputCol="features", numFeatures=features),
-            NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial"),
+            NaiveBayes(featuresCol="features", labelCol="label", modelType="complement"),
         ]
     )
     return pipeline.fit(train)

@@ -1,20 +1,20 @@
-"""Landing audits: both duplicate-detection paths agree, on real and made-up rows."""
+"""Landing audits: duplicate detection against a plain grouping, on real and made-up rows."""
+
+from collections import Counter
 
 from caseflow.operators import landing_audit
 from caseflow.plans import queries
 from caseflow.schema import LANDING_COLUMNS
 
 
-def rows_of(df):
-    return sorted(map(repr, df.collect()))
-
-
-def test_duplicate_paths_agree(spark, folders, monkeypatch):
+def test_duplicates_match_a_plain_grouping(spark, folders):
     rows = queries.upserted_raw_rows(spark, folders["odd"])
-    filtered = rows_of(landing_audit.duplicate_submissions(rows))
-    monkeypatch.setattr(landing_audit, "MAX_CANDIDATE_HASHES", -1)
-    direct = rows_of(landing_audit.duplicate_submissions(rows))
-    assert filtered == direct and filtered
+    found = {tuple(r)[:-2]: tuple(r)[-2:] for r in landing_audit.duplicate_submissions(rows).collect()}
+    landed = [tuple(r) for r in rows.select(*LANDING_COLUMNS, "landing_file").collect()]
+    copies, files = Counter(r[:-1] for r in landed), {}
+    for *content, file in landed:
+        files.setdefault(tuple(content), set()).add(file)
+    assert found == {c: (n, len(files[c])) for c, n in copies.items() if n > 1} and found
 
 
 def test_duplicates_treat_null_as_equal(spark):

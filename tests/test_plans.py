@@ -8,7 +8,7 @@ import pytest
 
 from caseflow.plans import queries
 
-DASHBOARD = ["count_by_type", "top_agencies", "top_agencies_every_type", "headline_kpis", "dashboard_snapshot"]
+DASHBOARD = ["count_by_type", "top_agencies", "top_agencies_every_type", "headline_kpis", "share_by_type"]
 
 
 def plan_text(df) -> str:
