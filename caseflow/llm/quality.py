@@ -8,12 +8,12 @@ and text full of symbols lie far from it. Everything is a native column expressi
 from __future__ import annotations
 
 from collections.abc import Callable
-from string import ascii_letters
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.scratch import text_of
+from caseflow.llm.scratch import saved, text_of
 
 #: The most common words of each language that has a word reference.
 COMMON_WORDS = {
@@ -23,8 +23,11 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par sur pas au avec",
 }
 
-_SPACE = r"\x20\x09-\x0D"
-_REPEATED_WORDS = 5
+#: Character classes beside white space, as parts of regular expressions; the rest is one more class.
+CHARACTER_CLASSES = [r"\p{Lu}", r"\p{Nd}", r".,;:?'\"()\-", r"!#-&*+/<->@\[-`{-~"]
+
+_SPACES = "\t\n\x0b\x0c\r"
+_WINDOW = 5
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -39,106 +42,100 @@ def _count(text: Column, characters: str) -> Column:
 
 def words_in(text: Column) -> Column:
     """Words of a text: runs of characters other than space and \\t to \\r."""
-    inner = F.trim(F.regexp_replace(text, f"[{_SPACE}]+", " "))
-    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, " "))
+    spaced = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), _SPACES, text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def duplicate_lines(text: Column) -> Column:
     """Lines that hold a word and equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^ {_SPACES}]"))
     return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def repeated_words(words: Column) -> Column:
-    """Words that lie in a window of five words found twice or more, the first one included.
+def _covered_words(windows: Column) -> Column:
+    """Words in those windows, one for each start, whose hash occurs more than once."""
 
-    Windows are compared by 64-bit hash. Only texts in which one repeats are sorted.
-    """
+    def starts(x: Column) -> Column:
+        def repeated(w: Column, i: Column) -> Column:
+            return F.when((w["hash"] == F.get(x, i - 1)["hash"]) | (w["hash"] == F.get(x, i + 1)["hash"]), w["at"])
 
-    def covered(hashes: Column) -> Column:
-        in_order = F.sort_array(F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("at"))))
-        starts = _let(
-            in_order,
-            lambda x: F.sort_array(
-                F.filter(
-                    F.transform(x, lambda w, i: F.when((w["hash"] == F.get(x, i - 1)["hash"]) | (w["hash"] == F.get(x, i + 1)["hash"]), w["at"])),
-                    lambda at: at.isNotNull(),
-                )
-            ),
-        )
-        return F.aggregate(
-            starts,
-            F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
-            lambda seen, at: F.struct(
-                (at + _REPEATED_WORDS).alias("end"), (seen["words"] + at + _REPEATED_WORDS - F.greatest(seen["end"], at)).alias("words")
-            ),
-            lambda seen: seen["words"],
-        )
-
-    def of(words: Column) -> Column:
-        windows = F.transform(
-            F.slice(words, 1, F.size(words) - _REPEATED_WORDS + 1), lambda _, i: F.xxhash64(*[F.get(words, i + k) for k in range(_REPEATED_WORDS)])
-        )
-        return _let(windows, lambda x: F.when(F.size(F.array_distinct(x)) == F.size(x), 0).otherwise(covered(x)))
-
-    return F.when(F.size(words) <= _REPEATED_WORDS, 0).otherwise(_let(words, of))
-
-
-def _shares(counts: list[Column]) -> Column:
-    """Counts as shares of their sum."""
-    return _let(F.array(*[c.cast("double") for c in counts]), lambda x: _let(F.aggregate(x, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(x, lambda c: c / F.greatest(total, F.lit(1.0)))))
-
-
-def _histograms(df: DataFrame, text: str, lang: str) -> DataFrame:
-    """Add a struct ``_rules`` with the counts and shares that the rules use."""
-    known = F.create_map(
-        *[x for name, words in COMMON_WORDS.items() for x in (F.lit(name), F.create_map(*[F.lit(y) for pair in zip(words.split(), ascii_letters) for y in pair]))]
+        return F.sort_array(F.filter(F.transform(x, repeated), lambda at: at.isNotNull()))
+
+    in_order = F.sort_array(F.transform(windows, lambda h, at: F.struct(h.alias("hash"), at.alias("at"))))
+    return F.aggregate(
+        _let(in_order, starts),
+        F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
+        lambda seen, at: F.struct((at + _WINDOW).alias("end"), (seen["words"] + at + _WINDOW - F.greatest(seen["end"], at)).alias("words")),
+        lambda seen: seen["words"],
     )
+
+
+def measure_texts(df: DataFrame, text: str = "text", lang: str = "lang", keep: list[str] | None = None) -> DataFrame:
+    """The counts that the quality rules use, with the columns ``keep`` in a struct ``row``.
+
+    Words of five-word windows are compared by 64-bit hash; only texts in which a window
+    repeats are sorted. Each step is a projection of its own, as later ones use its columns
+    several times.
+    """
     language = F.when(F.col(lang).isin(*COMMON_WORDS), F.col(lang)).otherwise("")
-    found = df.withColumn("_rules", F.struct(language.alias("language"), text_of(text).alias("text"), words_in(text_of(text)).alias("words")))
-    body, words = F.col("_rules.text"), F.col("_rules.words")
-    found = found.withColumn(
-        "_rules",
-        F.struct(
-            "_rules.language",
-            "_rules.text",
-            "_rules.words",
-            F.size(words).alias("n_words"),
-            F.length(F.array_join(words, "")).alias("word_chars"),
-            # each common word as one letter, so that counting it is a search in a short text
-            _let(known[F.col("_rules.language")], lambda letters: F.array_join(F.transform(words, lambda w: letters[F.lower(w)]), "")).alias("common"),
-            F.array(_count(body, r"\p{Lu}"), _count(body, r"\p{Nd}"), _count(body, r".,;:?'\"()\-"), _count(body, r"!#-&*+/<->@\[-`{-~")).alias("marks"),
-        ),
+    rows = df.select(F.struct(*(keep or df.columns)).alias("row"), language.alias("language"), text_of(text).alias("body"))
+    words = rows.select("*", words_in(F.col("body")).alias("words"))
+    sized = words.select(
+        "row",
+        "language",
+        "body",
+        F.size("words").alias("n_words"),
+        F.length(F.array_join("words", "")).alias("word_chars"),
+        F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
     )
-    common, marks = F.col("_rules.common"), F.col("_rules.marks")
-    per_word = [F.length(common) - F.length(F.replace(common, F.lit(x), F.lit(""))) for x in ascii_letters[:20]]
-    per_class = [F.length(body) - F.col("_rules.word_chars"), *[marks[i] for i in range(4)]]
-    rest = F.col("_rules.word_chars") - F.aggregate(marks, F.lit(0), lambda a, b: a + b)
-    return found.withColumn(
-        "_rules",
-        F.struct(
-            "_rules.language",
-            "_rules.text",
-            "_rules.words",
-            "_rules.n_words",
-            "_rules.word_chars",
-            _shares([*per_class, rest]).alias("classes"),
-            F.when(F.col("_rules.language") != "", _shares([*per_word, F.col("_rules.n_words") - F.length(common)])).alias("common"),
-        ),
+    windows = F.transform(
+        F.slice("hashes", 1, F.greatest(F.lit(0), F.size("hashes") - _WINDOW + 1)),
+        lambda first, i: F.xxhash64(first, *[F.col("hashes")[i + k] for k in range(1, _WINDOW)]),
+    )
+    common = reduce(
+        lambda other, name: F.when(F.col("language") == name, F.array(*[F.xxhash64(F.lit(w)) for w in COMMON_WORDS[name].split()])).otherwise(other),
+        COMMON_WORDS,
+        F.lit(None).cast("array<long>"),
+    )
+    looked_up = sized.select("*", windows.alias("windows"), common.alias("common"), *[_count(F.col("body"), c).alias(f"class_{i}") for i, c in enumerate(CHARACTER_CLASSES)])
+    classes = [F.col(f"class_{i}") for i in range(len(CHARACTER_CLASSES))]
+    found = [F.size("hashes") - F.size(F.array_remove("hashes", F.col("common")[i])) for i in range(20)]
+    return looked_up.select(
+        "row",
+        "language",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.col("word_chars").cast("long").alias("word_chars"),
+        _count(F.col("body"), "#*$%&|<>").cast("long").alias("n_symbols"),
+        duplicate_lines(F.col("body")).cast("long").alias("n_dup_lines"),
+        F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0).otherwise(_covered_words(F.col("windows"))).cast("long").alias("n_repeat_words"),
+        F.array(F.length("body") - F.col("word_chars"), *classes, F.col("word_chars") - sum(classes[1:], classes[0])).alias("classes"),
+        F.when(F.col("language") != "", F.array(*found)).alias("common"),
+    )
+
+
+def _shares(counts: Column, total: Column) -> Column:
+    return F.transform(counts, lambda c: c / F.greatest(total, F.lit(1)))
+
+
+def _distributions(measured: DataFrame) -> DataFrame:
+    """Measured texts with shares in place of counts; other words are the last share."""
+    words = F.concat("common", F.array(F.col("n_words") - F.aggregate("common", F.lit(0), lambda a, b: a + b)))
+    return measured.withColumn("common", _shares(words, F.col("n_words"))).withColumn(
+        "classes", _shares(F.col("classes"), F.aggregate("classes", F.lit(0), lambda a, b: a + b))
     )
 
 
-def language_references(df: DataFrame, text: str = "text", lang: str = "lang", least_words: int = 50) -> DataFrame:
-    """The average shares of each language, over all texts of at least ``least_words`` words.
+def language_references(measured: DataFrame, least_words: int = 50) -> DataFrame:
+    """The average shares of each language over measured texts of ``least_words`` words or more.
 
     One row for each language with a word list, and one (language '') for all other texts.
     """
-    texts = _histograms(df.select(text, lang), text, lang).where(F.col("_rules.n_words") >= least_words)
+    texts = _distributions(measured.where(F.col("n_words") >= least_words))
 
     def average(name: str, size: int) -> Column:
-        return F.array(*[F.avg(F.col(f"_rules.{name}")[i]) for i in range(size)]).alias(f"_reference_{name}")
+        return F.array(*[F.avg(F.col(name)[i]) for i in range(size)]).alias(f"average_{name}")
 
-    return texts.groupBy(F.col("_rules.language").alias("_language")).agg(average("classes", 6), average("common", 21))
+    return texts.groupBy("language").agg(average("classes", len(CHARACTER_CLASSES) + 2), average("common", 21))
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -155,6 +152,7 @@ def judge_quality(
     df: DataFrame,
     text: str = "text",
     lang: str = "lang",
+    keep: list[str] | None = None,
     references: DataFrame | None = None,
     class_distance: float = 0.3,
     class_words: int = 20,
@@ -162,7 +160,7 @@ def judge_quality(
     common_noise: float = 1.6,
     common_least_words: int = 50,
 ) -> DataFrame:
-    """Add the counts, distances and verdict of the quality rules to every row.
+    """The columns ``keep`` of every row (default: all) with its counts, distances and verdict.
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     class_distance, common_distance and kept, in place of columns of these names. A text
@@ -174,23 +172,20 @@ def judge_quality(
     counts as empty. Texts in a language without a word list, or null, have no common-word
     distance and share one reference for character classes.
 
-    ``references`` (see ``language_references``) default to those of ``df`` itself.
+    ``references`` (see ``language_references``) default to those of ``df`` itself. The
+    texts are read once; their counts are kept in a table in the shared folder.
     """
-    references = language_references(df, text, lang) if references is None else references
-    found = _histograms(df, text, lang)
-    found = found.join(F.broadcast(references), F.col("_rules.language") == F.col("_language"), "left")
-    n_words = F.col("_rules.n_words")
+    keep = keep or df.columns
+    measured = saved(measure_texts(df, text, lang, keep), "measured")
+    references = language_references(measured) if references is None else references
+    found = _distributions(measured).join(F.broadcast(references), "language", "left")
     added = {
-        "n_words": n_words.cast("long"),
-        "word_chars": F.col("_rules.word_chars").cast("long"),
-        "n_symbols": _count(F.col("_rules.text"), "#*$%&|<>").cast("long"),
-        "n_dup_lines": duplicate_lines(F.col("_rules.text")).cast("long"),
-        "n_repeat_words": repeated_words(F.col("_rules.words")).cast("long"),
-        "class_distance": F.when(n_words >= class_words, js_distance(F.col("_rules.classes"), F.col("_reference_classes"))),
-        "common_distance": F.when(n_words >= common_least_words, js_distance(F.col("_rules.common"), F.col("_reference_common"))),
+        **{name: F.col(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")},
+        "class_distance": F.when(F.col("n_words") >= class_words, js_distance(F.col("classes"), F.col("average_classes"))),
+        "common_distance": F.when(F.col("n_words") >= common_least_words, js_distance(F.col("common"), F.col("average_common"))),
+        "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
     }
-    found = found.withColumns(added).drop("_rules", "_language", "_reference_classes", "_reference_common")
-    found = found.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
+    found = found.select(*[F.col("row")[c].alias(c) for c in keep if c not in added and c != "kept"], *[value.alias(name) for name, value in added.items()])
     alike = F.coalesce(F.col("class_distance") < class_distance, F.lit(True)) & F.coalesce(
         F.col("common_distance") < common_distance + common_noise / F.sqrt("n_words"), F.lit(True)
     )

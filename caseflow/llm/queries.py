@@ -26,8 +26,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the counts and distances of the quality rules and whether it is kept."""
-    found = quality.judge_quality(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
-    return found.drop("text", "lang")
+    return quality.judge_quality(read_table(spark, folder, "documents"), keep=["doc_id"])
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
