@@ -94,11 +94,15 @@ def fit(
     if not 0 < np.sum(toxic) < len(toxic):
         return model
     kinds = [np.array(sorted({feature(term) for term in kind.split()})) for kind in IDENTITY_TERMS]
-    names, counts = np.unique(np.concatenate(texts), return_counts=True)
+    every = np.concatenate(texts)
+    names, counts = np.unique(every, return_counts=True)
     names = np.union1d(names[counts >= least_texts], np.concatenate(kinds))
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    columns = np.searchsorted(names, every := np.concatenate(texts)).clip(max=len(names) - 1)
-    rows, columns = rows[known := names[columns] == every], columns[known]
+    columns = np.searchsorted(names, every)
+    np.minimum(columns, len(names) - 1, out=columns)
+    known = names[columns] == every
+    del every  # the largest arrays decide how much memory the driver needs
+    columns = columns[known]
+    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])[known]
     mentions = np.bincount(columns, minlength=len(names)) / len(texts)
     members = [np.searchsorted(names, kind) for kind in kinds]
 
@@ -126,7 +130,7 @@ def fit(
     return ToxicityModel(dict(zip(names[kept].tolist(), weights[kept].tolist())), float(constant))
 
 
-def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", toxic: str = "toxic", most_rows: int = 12_000, **options) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", toxic: str = "toxic", most_rows: int = 10_000, **options) -> ToxicityModel:
     """Fit a model to labelled documents.
 
     Uses at most ``most_rows`` labelled rows, chosen by a hash of their id, so that the
