@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import path_suffix
 from caseflow.operators.ranking import count_rows
-from caseflow.schema import AGENCY, INGESTED_AT, LANDING_COLUMNS
+from caseflow.schema import AGENCY, INGESTED_AT, LANDING_COLUMNS, TYPE
 from caseflow.session import broadcast_within, row_bytes, saved_table
 from caseflow.sources.landing import MAX_VERSION_LIST_BYTES, is_csv_key
 
@@ -169,3 +169,36 @@ def ingest_reconciliation(
         .otherwise(F.lit("missing"))
     )
     return out.withColumn("status", status)
+
+
+def month_end_revisions(cases: DataFrame) -> DataFrame:
+    """Case counts per type as they stood at each month end, and as they stand now.
+
+    ``cases`` has every version of every file (landing_file, landed_at, type). A month end
+    is the first instant of a month, from the month after the first landing to that of the
+    last. Cases are counted for each version first; a version then stands at the month ends
+    before the next one landed, and the latest one counts as current at all month ends
+    since its file first landed.
+    """
+    counts = saved_table(count_rows(cases, ["landing_file", "landed_at", TYPE], "n"), "month_ends")
+    file = Window.partitionBy("landing_file")
+    versions = counts.select("landing_file", "landed_at").distinct().select(
+        "landing_file",
+        "landed_at",
+        F.lead("landed_at").over(file.orderBy("landed_at")).alias("next_at"),
+        F.min("landed_at").over(file).alias("first_at"),
+    )
+    span = counts.agg(F.min("landed_at").alias("low"), F.max("landed_at").alias("high"))
+    ends = span.select(F.sequence(F.date_trunc("month", "low"), F.date_trunc("month", "high"), F.expr("interval 1 month")).alias("ends")).first()
+    month_ends = F.array(*[F.lit(end) for end in (ends["ends"] or [])[1:]]).cast("array<timestamp>")
+    stands = lambda end: (F.col("landed_at") < end) & (F.col("next_at").isNull() | (F.col("next_at") >= end))
+    latest = lambda end: F.col("next_at").isNull() & (F.col("first_at") < end)
+    at_ends = F.filter(
+        F.transform(month_ends, lambda end: F.struct(end.cast("date").alias("month_end"), stands(end).alias("stood"), latest(end).alias("stands"))),
+        lambda x: x["stood"] | x["stands"],
+    )
+    dated = versions.select("landing_file", "landed_at", F.explode(at_ends).alias("at")).select("landing_file", "landed_at", "at.*")
+    sums = counts.join(dated, ["landing_file", "landed_at"]).groupBy("month_end", TYPE).agg(
+        F.sum(F.when(F.col("stood"), F.col("n")).otherwise(0)).alias("reported"), F.sum(F.when(F.col("stands"), F.col("n")).otherwise(0)).alias("current")
+    )
+    return sums.withColumn("revision", F.col("current") - F.col("reported"))

@@ -20,9 +20,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.functions import instant_text
 from caseflow.functions.time import format_run_instant
 from caseflow.operators import approx, dashboard, landing_audit, learn, notifications, profile
-from caseflow.operators.layers import raw_at_landing, raw_at_run, to_trusted
+from caseflow.operators.layers import raw_at_landing, raw_at_run, to_raw, to_trusted
 from caseflow.operators.star import Star, build_star, denormalize, star_integrity, star_row_counts
 from caseflow.plans import stages, upsert
 from caseflow.session import new_work_dir, use_utc
@@ -402,6 +403,14 @@ def file_version_diff(spark: SparkSession, folder: str) -> DataFrame:
     return landing_audit.file_version_diff(tables.case_submissions(spark, folder))
 
 
+def month_end_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Case counts per type at each month end, and how rewritten files changed them since."""
+    use_utc(spark)
+    rows = landing_source.csv_rows(tables.case_submissions(spark, folder))
+    raw = to_raw(rows, instant_text("landed_at"), keep=("landing_file", "landed_at"))
+    return landing_audit.month_end_revisions(to_trusted(raw, DEFAULT_TRANSFORM_TS))
+
+
 def duplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical current landing rows with copy and file counts."""
     return landing_audit.duplicate_submissions(upserted_raw_rows(spark, folder))
