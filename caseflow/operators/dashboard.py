@@ -349,3 +349,22 @@ def reply_length_by_type(trusted: DataFrame) -> DataFrame:
     return per_type.join(texts, F.col(f"p.{TYPE}").eqNullSafe(F.col(f"t.{TYPE}"))).select(
         f"p.{TYPE}", "replies", "median_ratio", "shorter_replies", "distinct_replies"
     )
+
+
+def dashboard_cube(d: DataFrame) -> DataFrame:
+    """Cases, types and agencies by every subset of load month, type and agency.
+
+    ``by_month``, ``by_type`` and ``by_agency`` tell the axes that a row is split by from
+    null names. Case rows are counted once; all subtotals are made from these counts.
+    """
+    counts = count_rows(d, ["ano", "mes", TYPE, AGENCY], "n")
+    axes = counts.select("n", F.struct("ano", "mes").alias("month"), F.col(TYPE).alias("type"), F.col(AGENCY).alias("agency"), TYPE, AGENCY)
+    totals = axes.cube("month", "type", "agency").agg(
+        *[(F.grouping(axis) == 0).alias(f"by_{axis}") for axis in ("month", "type", "agency")],
+        F.sum("n").alias("cases"),
+        F.count_distinct(TYPE).alias("types"),
+        F.count_distinct(AGENCY).alias("agencies"),
+    )
+    return totals.select(
+        "by_month", "by_type", "by_agency", "month.ano", "month.mes", F.col("type").alias(TYPE), F.col("agency").alias(AGENCY), "cases", "types", "agencies"
+    )

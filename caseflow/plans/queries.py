@@ -29,7 +29,7 @@ from caseflow.plans import stages, upsert
 from caseflow.session import new_work_dir, use_utc
 from caseflow.sources import catalog, csv_bytes, tables
 from caseflow.sources import landing as landing_source
-from caseflow.sources.layers import read_json_document, read_star, write_json_document, write_star
+from caseflow.sources.layers import read_json_document, read_layer, read_star, write_json_document, write_layer, write_star
 from caseflow.streaming import ingest as stream_ingest
 from caseflow.streaming import notifications as notification_stream
 
@@ -185,6 +185,15 @@ def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dashboard_snapshot(case_rows(spark, folder))
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the star, then a table of all subtotals made from its stored tables; returns that table."""
+    root = new_work_dir(spark, "dashboard_cube")
+    write_star(star_of(spark, folder).tables(), posixpath.join(root, "star"))
+    cases = dashboard.star_case_rows(read_star(spark, posixpath.join(root, "star")))
+    write_layer(dashboard.dashboard_cube(cases), posixpath.join(root, "cube"))
+    return read_layer(spark, posixpath.join(root, "cube"))
+
+
 def type_by_agency_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Cases per (agency, type) with the share of the agency's typed cases."""
     return dashboard.type_by_agency_matrix(case_rows(spark, folder))
