@@ -17,6 +17,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyarrow import fs
@@ -230,10 +231,13 @@ def read_archives(archives: DataFrame) -> DataFrame:
             with store.open_input_file(inner) as file:
                 start, lines = read_index(file)
             found: list[dict] = []
+            size = RANGE_BYTES
             for line in lines:
-                if not found or found[-1]["length"] >= RANGE_BYTES:
-                    found.append({"archive": path, "offset": start + line["offset"], "length": 0})
-                found[-1]["length"] += line["length"]
+                if size >= RANGE_BYTES:
+                    size = 0
+                    found.append({"archive": path, "offset": start + line["offset"], "lengths": []})
+                found[-1]["lengths"].append(line["length"])
+                size += line["length"]
             if found:
                 yield pa.RecordBatch.from_pylist(found)
 
@@ -241,23 +245,15 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for wanted in (row for batch in batches for row in batch.to_pylist()):
             store, inner = file_system(wanted["archive"])
             with store.open_input_file(inner) as file:
-                records = gzip.decompress(file.read_at(wanted["length"], wanted["offset"]))
-            yield pa.RecordBatch.from_pylist([parse_record(r) for r in split_records(records)], _READ_TYPES)
+                packed = file.read_at(sum(wanted["lengths"]), wanted["offset"])
+            ends = list(accumulate(wanted["lengths"], initial=0))
+            records = [parse_record(gzip.decompress(packed[a:b])) for a, b in pairwise(ends)]
+            yield pa.RecordBatch.from_pylist(records, _READ_TYPES)
 
-    parts = archives.mapInArrow(ranges, "archive string, offset long, length long")
+    parts = archives.mapInArrow(ranges, "archive string, offset long, lengths array<long>")
     return parts.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(read, READ_SCHEMA)
 
 
 _READ_TYPES = pa.schema(
     [(name, {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[kind]) for name, kind in (x.split() for x in READ_SCHEMA.split(", "))]
 )
-
-
-def split_records(records: bytes) -> Iterator[bytes]:
-    """Records that follow each other, cut by their stated lengths."""
-    at = 0
-    while at < len(records):
-        body = records.index(b"\r\n\r\n", at) + 4
-        length = int(re.search(rb"\r\nContent-Length: (\d+)", records[at:body])[1])
-        yield records[at : body + length]
-        at = body + length + 4
