@@ -26,6 +26,10 @@ from caseflow.llm.scratch import text_of
 #: All characters with the Unicode property White_Space.
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
+SEPARATORS = re.compile("[\x1c-\x1f]")
+PUNCTUATION = ".,;:!?#*$%&|"
+TEXTS_AT_A_TIME = 500
+
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(64 << 20),
@@ -36,22 +40,51 @@ ORC_OPTIONS = {
 }
 
 class WordTokenizer:
-    """A tokenizer that drops white space, so that it sees each word only by itself.
+    """A tokenizer for lower-cased words that drops white space, with a memory of words.
 
-    Words are cut at white space only; the tokenizer does everything else. Its ids are
-    remembered by word, packed as little-endian signed 32-bit numbers.
+    Such a tokenizer sees each word only by itself, and its letters apart from punctuation
+    behind them. Words are cut there and looked up; the tokenizer encodes those that are
+    new. Ids are packed as little-endian signed 32-bit numbers.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.tokenizer, self.words = tokenizer, Remembered(self._encode_word)
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _encode_word(self, word: str) -> bytes:
+        stem = word.rstrip(PUNCTUATION)
+        if stem != word and stem.lower()[-1:].isalpha():
+            return self.words[stem] + self.words[word[len(stem) :]]
+        lower = word.lower()
+        if lower != word and (word.isascii() or lower.isalpha() and "\u03a3" not in word):  # a last sigma has a form of its own
+            return self.words[lower]
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return pack(f"<{len(ids)}i", *ids)
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, WHITE_SPACE.split(text)))
+    def _learn(self, words: set[str]) -> None:
+        """Encode all new words of letters together, and cut the ids where a word ends."""
+        stems = {word.rstrip(PUNCTUATION).lower() for word in words if not self.words.knows(word)}
+        new = [stem for stem in stems if stem.isalpha() and not self.words.knows(stem)]
+        if new:
+            ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<i4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(new):  # otherwise each is encoded when it is looked up
+                packed, start = ids.tobytes(), 0
+                for word, end in zip(new, (4 * ends).tolist()):
+                    self.words.remember(word, packed[start:end])
+                    start = end
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The packed ids of each text."""
+        for first in range(0, len(texts), TEXTS_AT_A_TIME):
+            # str.split also cuts at four control characters that are not white space in Unicode
+            split = [WHITE_SPACE.split(t) if SEPARATORS.search(t) else t.split() for t in texts[first : first + TEXTS_AT_A_TIME]]
+            self._learn(set().union(*split))
+            for words in split:
+                yield b"".join(map(self.words.__getitem__, words))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -67,7 +100,7 @@ def tokenize(df: DataFrame, id_column: str, text: str, tokenizer_file: str, end_
             _tokenizers[content.value] = WordTokenizer(Tokenizer.from_str(content.value))
         tokenizer, end = _tokenizers[content.value], pack("<i", end_id)
         for batch in batches:
-            packed = [tokenizer.encode(t.as_py()) + end for t in batch["text"]]
+            packed = [ids + end for ids in tokenizer.encode(batch["text"].to_pylist())]
             ends = np.cumsum([0, *map(len, packed)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
