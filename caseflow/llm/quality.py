@@ -1,8 +1,9 @@
 """Quality rules: plain counts and the divergence of a text from its language.
 
 A text's shares of character classes and of its language's most common words are compared
-with the average text of that language by Jensen-Shannon distance. Word lists, shouting
-and text full of symbols lie far from it. Everything is a native column expression.
+with typical text of that language by Jensen-Shannon distance. Word lists, shouting and
+text full of symbols lie far from it, also where they are common: what is typical follows
+from medians. Everything is a native column expression.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ CHARACTER_CLASSES = [r"\p{Lu}", r"\p{Nd}", r".,;:?'\"()\-", r"!#-&*+/<->@\[-`{-~
 _SPACES = "\t\n\x0b\x0c\r"
 _WINDOW = 5
 
+#: Distances at which a text is unlike its language: by classes, by common words, and for chance in the latter.
+LIMITS = (0.3, 0.12, 1.6)
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once for each row."""
@@ -125,17 +129,46 @@ def _distributions(measured: DataFrame) -> DataFrame:
     )
 
 
-def language_references(measured: DataFrame, least_words: int = 50) -> DataFrame:
-    """The average shares of each language over measured texts of ``least_words`` words or more.
+def _base_failed() -> Column:
+    """Whether a measured text is too short or repeats itself too much."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
+def _alike(class_distance: Column, common_distance: Column, limits: tuple[float, float, float]) -> Column:
+    """Whether both distances are within ``limits``: classes, common words and their allowance for chance. Null is."""
+    classes, common, noise = limits
+    return F.coalesce(class_distance < classes, F.lit(True)) & F.coalesce(common_distance < common + noise / F.sqrt("n_words"), F.lit(True))
+
 
-    One row for each language with a word list, and one (language '') for all other texts.
+def language_references(measured: DataFrame, least_words: int = 50, limits: tuple[float, float, float] = LIMITS) -> DataFrame:
+    """The typical shares of each language over measured texts of ``least_words`` words or more.
+
+    The median of each share, which junk in the minority cannot carry off, is a first
+    reference. Three times, the average of the texts within ``limits`` of the reference takes
+    its place, which leaves out the junk that had moved the medians; without such texts it
+    stays. Texts that fail the base rules do not count. One row for each language with a
+    word list, and one (language '') for all other texts.
     """
-    texts = _distributions(measured.where(F.col("n_words") >= least_words))
+    texts = _distributions(measured.where((F.col("n_words") >= least_words) & ~_base_failed()))
+    sizes = {"classes": len(CHARACTER_CLASSES) + 2, "common": 21}
+
+    def median(name: str) -> Column:
+        # Rounded shares have few values, so the exact median takes little memory.
+        return F.array(*[F.percentile(F.round(F.col(name)[i], 3), 0.5) for i in range(sizes[name])]).alias(name)
 
-    def average(name: str, size: int) -> Column:
-        return F.array(*[F.avg(F.col(name)[i]) for i in range(size)]).alias(f"average_{name}")
+    def whole(name: str) -> Column:
+        total = F.aggregate(name, F.lit(0.0), lambda a, b: a + b)
+        return F.transform(name, lambda share: share / F.greatest(total, F.lit(0.001))).alias(f"average_{name}")
 
-    return texts.groupBy("language").agg(average("classes", len(CHARACTER_CLASSES) + 2), average("common", 21))
+    def average(name: str) -> Column:
+        near = [F.avg(F.when(F.col("near"), F.col(name)[i])) for i in range(sizes[name])]
+        return F.array(*[F.coalesce(share, F.first(F.col(f"average_{name}")[i])) for i, share in enumerate(near)]).alias(f"average_{name}")
+
+    references = texts.groupBy("language").agg(*map(median, sizes)).select("language", *map(whole, sizes))
+    near = _alike(*[js_distance(F.col(name), F.col(f"average_{name}")) for name in sizes], limits)
+    for _ in range(3):
+        references = texts.join(F.broadcast(references), "language").withColumn("near", near).groupBy("language").agg(*map(average, sizes))
+    return references
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -154,10 +187,10 @@ def judge_quality(
     lang: str = "lang",
     keep: list[str] | None = None,
     references: DataFrame | None = None,
-    class_distance: float = 0.3,
+    class_distance: float = LIMITS[0],
     class_words: int = 20,
-    common_distance: float = 0.12,
-    common_noise: float = 1.6,
+    common_distance: float = LIMITS[1],
+    common_noise: float = LIMITS[2],
     common_least_words: int = 50,
 ) -> DataFrame:
     """The columns ``keep`` of every row (default: all) with its counts, distances and verdict.
@@ -177,16 +210,14 @@ def judge_quality(
     """
     keep = keep or df.columns
     measured = saved(measure_texts(df, text, lang, keep), "measured")
-    references = language_references(measured) if references is None else references
+    limits = (class_distance, common_distance, common_noise)
+    references = language_references(measured, limits=limits) if references is None else references
     found = _distributions(measured).join(F.broadcast(references), "language", "left")
     added = {
         **{name: F.col(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")},
         "class_distance": F.when(F.col("n_words") >= class_words, js_distance(F.col("classes"), F.col("average_classes"))),
         "common_distance": F.when(F.col("n_words") >= common_least_words, js_distance(F.col("common"), F.col("average_common"))),
-        "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
+        "base_failed": _base_failed(),
     }
     found = found.select(*[F.col("row")[c].alias(c) for c in keep if c not in added and c != "kept"], *[value.alias(name) for name, value in added.items()])
-    alike = F.coalesce(F.col("class_distance") < class_distance, F.lit(True)) & F.coalesce(
-        F.col("common_distance") < common_distance + common_noise / F.sqrt("n_words"), F.lit(True)
-    )
-    return found.withColumn("kept", ~F.col("base_failed") & alike)
+    return found.withColumn("kept", ~F.col("base_failed") & _alike(F.col("class_distance"), F.col("common_distance"), limits))

@@ -154,6 +154,22 @@ def test_quality_verdict_by_language(spark):
     assert quality.judge_quality(rows(spark, plain).where("false")).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["symbols", "shouting", "word lists"])
+def test_junk_in_a_third_of_the_rows_is_not_typical(spark, kind):
+    """Made-up texts: plain sentences of many lengths stay and all junk goes, however much there is of it."""
+    rng = random.Random(6)
+    common = quality.COMMON_WORDS["en"].split()
+    rare = ["".join(rng.choices("aeioustrnl", k=7)) for _ in range(900)]
+    plain = [" ".join(rng.choice(common) if rng.random() < 0.35 else rng.choice(rare) for _ in range(rng.randint(60, 400))) for _ in range(60)]
+    make = {
+        "symbols": lambda text: " ".join(w + rng.choice(["###", "$$$", "&&&"]) for w in text.split()),
+        "shouting": lambda text: " ".join(w.upper() + "!!" for w in text.split()),
+        "word lists": lambda text: " | ".join(rng.sample(rare, 40)),
+    }[kind]
+    found = quality.judge_quality(rows(spark, plain + [make(text) for text in plain[:30]])).where("kept").collect()
+    assert sorted(r.doc_id for r in found) == list(range(60))
+
+
 def lines_without_repeats(texts, least_words):
     """Delete every line that lies in a run of enough words whose equal came earlier."""
     lines = [[(at, x) for at, x in enumerate(t.split("\n")) if words(x)] for t in texts]
