@@ -44,11 +44,13 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents dealt at random into 40 shards whose row counts differ by one at most."""
+    """All documents dealt at random into 40 shards whose row counts differ by one at most.
+
+    Whole texts move; size and checksum are those of the text that arrived in the shard.
+    """
+    placed = sharding.shuffle_into_shards(read_table(spark, folder, "documents").select("doc_id", "text"), shards=40)
     data = F.coalesce("text", F.lit("")).cast("binary")
-    docs = read_table(spark, folder, "documents").select("doc_id", (F.length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"))
-    placed = sharding.shuffle_into_shards(docs, shards=40)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return placed.select("doc_id", (F.length(data) + 16).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,24 +77,26 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, shard: str =
     spark, columns = df.sparkSession, [c for c in df.columns if c not in (shard, slot)]
     rows = df.count()
     sources = sources or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // PART_ROWS))
-    source, order, place = (free_name(df, name) for name in ("_source", "_order", "_place"))
+    source, first, second, order, place = (free_name(df, name) for name in ("_source", "_first", "_second", "_rank", "_place"))
 
     def key(purpose: str):
         return F.xxhash64(F.lit(f"{purpose} {seed}"), *columns)
 
-    keyed = df.select(*columns, F.pmod(key("source"), F.lit(sources)).cast("int").alias(source))
+    # All hashes are taken before rows move, so that counting rows later moves numbers only.
+    hashes = [F.pmod(key("source"), F.lit(sources)).cast("int").alias(source), key("first order").alias(first), key("second order").alias(second)]
+    keyed = df.select(*columns, *hashes)
     counts = dict(keyed.groupBy(source).count().collect())
     sizes = [rows // shards + (i < rows % shards) for i in range(shards)]
     matrix = communication_matrix([counts.get(i, 0) for i in range(sources)], sizes, seed)
     lines = ";".join(",".join(map(str, accumulate(line))) for line in matrix)
     ends = spark.range(1).select(F.posexplode(F.split(F.lit(lines), ";")).alias(source, "line")).select(source, F.split("line", ",").cast("array<long>").alias(place))
 
-    local = keyed.withColumn(order, F.row_number().over(Window.partitionBy(source).orderBy(key("first order"))))
-    sent = local.join(F.broadcast(ends), source).withColumn(shard, F.size(F.filter(place, lambda end: end < F.col(order)))).drop(source, order, place)
+    local = keyed.withColumn(order, F.row_number().over(Window.partitionBy(source).orderBy(first, second)))
+    sent = local.join(F.broadcast(ends), source).withColumn(shard, F.size(F.filter(place, lambda end: end < F.col(order)))).drop(source, first, order, place)
 
     parts = max(1, -(-sources // shards))
-    sent = sent.withColumn(order, key("second order")).withColumn(source, F.pmod(F.col(order), F.lit(parts)).cast("int"))
+    sent = sent.withColumn(source, F.pmod(F.col(second), F.lit(parts)).cast("int"))
     before = Window.partitionBy(shard).orderBy(source).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sent.groupBy(shard, source).count().select(shard, source, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(place))
-    placed = sent.withColumn(slot, F.row_number().over(Window.partitionBy(shard, source).orderBy(order)))
+    placed = sent.withColumn(slot, F.row_number().over(Window.partitionBy(shard, source).orderBy(second)))
     return placed.join(F.broadcast(offsets), [shard, source]).select(*columns, shard, (F.col(slot) - 1 + F.col(place)).cast("long").alias(slot))

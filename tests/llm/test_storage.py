@@ -10,7 +10,7 @@ import pyarrow.orc as orc
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.llm import sharding, token_orc, warc_zip
+from caseflow.llm import queries, sharding, token_orc, warc_zip
 from caseflow.session import new_work_dir
 
 TEXTS = [None, "", "a b", "Hello, world!!  it's 42", "é É 漢字 \x1c ٣² <|endoftext|>", "word " * 3000, "a b"]
@@ -46,6 +46,14 @@ def test_shards_are_exact_and_repeatable(spark, rows):
         assert len({r["shard"] for r in found if r["doc_id"] and r["doc_id"] < 60}) == 10
 
 
+def test_checksums_are_those_of_the_texts_in_the_shards(spark, folders, monkeypatch):
+    """Texts replaced on their way into the shards show in size and checksum."""
+    deal = sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda df, **more: deal(df, **more).withColumn("text", F.lit("other")))
+    found = queries.sharded_documents(spark, folders["sf0.001"]).select("size", "text_crc32").distinct().collect()
+    assert [tuple(r) for r in found] == [(21, zlib.crc32(b"other"))]
+
+
 def test_token_files_give_back_the_tokenizer_ids(spark):
     tokenizers = pytest.importorskip("tokenizers")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
