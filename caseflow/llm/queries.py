@@ -8,7 +8,9 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_bpe, decontamination, html_text, line_dedup, quality, sharding, simhash, token_orc, toxicity, warc_zip
+from caseflow.llm import byte_bpe, decontamination, html_text, line_dedup, quality, sharding, simhash, substring_dedup, token_orc, toxicity, warc_zip, whitening
+from caseflow.llm.scratch import saved
+from caseflow.llm.vectors import whole_entries
 from caseflow.session import new_work_dir
 from caseflow.sources.tables import read_table
 
@@ -93,3 +95,33 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     found = html_text.extract_main_text(read_table(spark, folder, "pages"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector projected on the four leading components of the distinct vectors, with unit variance.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    rows = read_table(spark, folder, "embeddings").select("vec_id", whole_entries("embedding").alias("vector")).dropna(subset=["vector"])
+    rows = saved(rows, "vectors")
+    model = whitening.fit_whitening(rows)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]) if len(model.variances) else F.array().cast("array<double>")
+    found = rows.select("vec_id", whitening.whiten("vector", model).alias("found"))
+    return found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def documents_without_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its words, how many an earlier document's 13-word windows cover, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = substring_dedup.remove_repeated_windows(docs, window=13)
+    return found.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2(F.col("kept.text").cast("binary"), 256).alias("kept_sha256"))
