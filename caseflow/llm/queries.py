@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_bpe, decontamination, html_text, line_dedup, quality, sharding, simhash, substring_dedup, token_orc, toxicity, warc_zip, whitening
+from caseflow.llm import byte_bpe, decontamination, hard_negatives, html_text, line_dedup, quality, sharding, simhash, substring_dedup, token_orc, toxicity, warc_zip, whitening
 from caseflow.llm.scratch import saved
 from caseflow.llm.vectors import whole_entries
 from caseflow.session import new_work_dir
@@ -125,3 +125,13 @@ def documents_without_repeated_windows(spark: SparkSession, folder: str) -> Data
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = substring_dedup.remove_repeated_windows(docs, window=13)
     return found.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2(F.col("kept.text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector and each of its five closest of the same label, the five hardest negatives.
+
+    The labels of every seventh vector are moved on by one, as a labelling error would.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").select("vec_id", moved.alias("label"), whole_entries("embedding").alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0, "vec_id")
