@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from caseflow.llm.scratch import free_name, saved, text_of
 
 LAST = 2**63 - 1  # order of rows without an id
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 2
 MOST_WINDOWS = 64  # in one piece
 #: Bytes of text that are cut at once; a longer text is cut on its own.
 TEXT_AT_ONCE = 1 << 20
