@@ -113,8 +113,9 @@ def build_fact(
     trusted: DataFrame,
     dims: dict[str, DataFrame],
     null_safe: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One fact row per trusted row: the four surrogate keys, the subject and 1.
+    """One fact row per trusted row: columns to ``keep``, the four surrogate keys, the subject and 1.
 
     ``null_safe`` applies to the type and agency keys only; tag pairs are never null and
     an unparsable load text keeps a null time key either way.
@@ -125,7 +126,7 @@ def build_fact(
     rows = lookup_key(rows, dims[DIM_SAFETY], SAFETY_PAIR, "sk_safety")
     rows = lookup_key(rows, dims[DIM_TIME], ["ingested_at"], "sk_tempo")
     return rows.select(
-        "sk_tipo", "sk_orgao", "sk_safety", "sk_tempo", SUBJECT, F.lit(1).alias("quantidade")
+        *keep, "sk_tipo", "sk_orgao", "sk_safety", "sk_tempo", SUBJECT, F.lit(1).alias("quantidade")
     )
 
 

@@ -16,16 +16,18 @@ The chain the case queries share:
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.functions import instant_text
 from caseflow.functions.time import format_run_instant
 from caseflow.operators import approx, dashboard, landing_audit, learn, notifications, profile
 from caseflow.operators.layers import raw_at_landing, raw_at_run, to_raw, to_trusted
 from caseflow.operators.star import Star, build_star, denormalize, star_integrity, star_row_counts
-from caseflow.plans import stages, upsert
+from caseflow.plans import conformed, daily_star, stages, upsert
 from caseflow.session import new_work_dir, use_utc
 from caseflow.sources import catalog, csv_bytes, tables
 from caseflow.sources import landing as landing_source
@@ -341,6 +343,25 @@ def raw_upsert_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.read_upserted(spark, table_dir)
 
 
+def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed files into a stored star, first up to the last day but one, then the last
+    day as a daily run does; returns the stored cases. Keys once given never change."""
+    use_utc(spark)
+    rows = tables.case_submissions(spark, folder)
+    root = new_work_dir(spark, "daily_star")
+    last_day = rows.agg(F.max(F.to_date("landed_at"))).first()[0]
+    if last_day is not None:
+        daily_star.load_landed_files(spark, rows, root, last_day - dt.timedelta(days=1))
+    daily_star.load_landed_files(spark, rows, root)
+    return daily_star.stored_cases(spark, root)
+
+
+def conformed_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Star with one member for each real type and agency, written with its name mappings;
+    returns the stored cases with their merged names."""
+    return conformed.conformed_star(spark, trusted_rows(spark, folder), new_work_dir(spark, "conformed_star"))
+
+
 def written_star_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the star over T, as written."""
     root = new_work_dir(spark, "star")
