@@ -21,11 +21,13 @@ from caseflow.session import ship_with_tasks
 from caseflow.schema import (
     AGENCY,
     COMPLETION,
+    INGESTED_AT,
     LANDING_COLUMNS,
     NULL_TOKENS,
     PROMPT,
     PROMPT_TAGS,
     PROMPT_TAGS_CLEAN,
+    RAW_COLUMNS,
     RESPONSE_TAGS,
     TYPE,
 )
@@ -158,6 +160,30 @@ def raw_quality_report(raw: DataFrame, run_ts_text: str) -> DataFrame:
     return reduce(DataFrame.unionByName, sections)
 
 
+def raw_quality_reports(raw: DataFrame, key: str, run_ts: str = INGESTED_AT) -> DataFrame:
+    """The raw quality report of each value of ``key``, one row each with RAW_REPORT_SECTIONS as columns.
+
+    ``run_ts`` is a column that is the same in all rows of a key. The rows are read twice,
+    for counts and for distributions, however many keys there are.
+    """
+    columns = [c for c in RAW_COLUMNS if c in raw.columns]
+    nulls = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*[F.count_if(F.col(c).isNull()) for c in columns]))
+    counts = raw.groupBy(key).agg(
+        F.min(run_ts).alias("timestamp"),
+        F.count(F.lit(1)).alias("total_rows"),
+        F.lit(len(columns)).alias("total_columns"),
+        F.array(*[F.lit(c) for c in columns]).alias("columns"),
+        nulls.alias("null_counts"),
+    )
+    values = raw.select(key, F.explode(F.create_map(F.lit("tipo_manifestacao_dist"), TYPE, F.lit("safety_prompt_dist"), PROMPT_TAGS_CLEAN)).alias("section", "value"))
+    counted = values.groupBy(key, "section", F.coalesce("value", F.lit(NULL_GROUP_NAME)).alias("item")).agg(F.count(F.lit(1)).alias("n"))
+    ordered = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("order"), "item")))
+    entries = F.transform(ordered, lambda e: F.struct(e["item"], -e["order"]))
+    packed = counted.groupBy(key, "section").agg(F.map_from_entries(entries).alias("dist"))
+    dists = packed.groupBy(key).pivot("section", ["tipo_manifestacao_dist", "safety_prompt_dist"]).agg(F.first("dist"))
+    return counts.join(dists, key).select(key, *RAW_REPORT_SECTIONS)
+
+
 def trusted_quality_report(trusted: DataFrame, transform_ts_text: str, k: int = 10) -> DataFrame:
     """Profile of the trusted layer as (section, item, value, rank).
 

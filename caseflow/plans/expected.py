@@ -3,7 +3,8 @@
 Each ``sql/<name>.sql`` file selects from the shared case chain in ``sql/chain.sql``
 (landing rows, raw and trusted rows, the star and its denormalised rows), written as
 common table expressions over the input tables registered as views under their names.
-The test suite runs both engines on the same tables and compares the results.
+A query over other file versions than the latest has their selection in
+``sql/<name>.versions.sql``. The test suite runs both engines on the same tables and compares the results.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 CHAIN_FILE = "chain.sql"
+VERSIONS_SUFFIX = ".versions.sql"
 
 
 def _body(text: str) -> str:
@@ -31,10 +33,14 @@ def with_chain(query: str, chain: str) -> str:
 def expected_sql(name: str) -> str:
     """Complete DuckDB SQL for one query."""
     chain = (SQL_DIR / CHAIN_FILE).read_text(encoding="utf-8")
+    versions = SQL_DIR / f"{name}{VERSIONS_SUFFIX}"
+    if versions.exists():
+        before, _, rest = chain.partition("JOIN (")
+        chain = f"{before}JOIN (\n{_body(versions.read_text(encoding='utf-8'))}\n) AS v{rest.partition(') AS v')[2]}"
     return with_chain((SQL_DIR / f"{name}.sql").read_text(encoding="utf-8"), chain)
 
 
 def expected_sql_catalogue() -> dict[str, str]:
     """Complete DuckDB SQL for every query that has an expected-result file."""
-    names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.name != CHAIN_FILE)
+    names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.name != CHAIN_FILE and not p.name.endswith(VERSIONS_SUFFIX))
     return {name: expected_sql(name) for name in names}

@@ -32,6 +32,7 @@ from caseflow.session import new_work_dir, use_utc
 from caseflow.sources import catalog, csv_bytes, tables
 from caseflow.sources import landing as landing_source
 from caseflow.sources.layers import read_json_document, read_layer, read_star, write_json_document, write_layer, write_star
+from caseflow.streaming import announced
 from caseflow.streaming import ingest as stream_ingest
 from caseflow.streaming import notifications as notification_stream
 
@@ -505,6 +506,16 @@ def stream_arrival_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select(*notifications.EVENT_COLUMNS)
 
 
+def event_driven_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the notifications; each loads the file it names as it stood at delivery. Returns the raw table."""
+    use_utc(spark)
+    root = new_work_dir(spark, "announced_ingest")
+    table, reports, checkpoint = (posixpath.join(root, name) for name in ("raw", "raw_quality_reports", "_checkpoint"))
+    source = notification_stream.notification_stream(spark, posixpath.join(folder, "arrival_events.parquet"))
+    stream_ingest.run_to_end(announced.start_announced_ingest(source, tables.case_submissions(spark, folder), table, reports, checkpoint))
+    return upsert.read_upserted(spark, table)
+
+
 # ---------------------------------------------------------------- approximate and models
 
 

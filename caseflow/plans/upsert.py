@@ -76,6 +76,8 @@ def load_versions(spark: SparkSession, landing: DataFrame, versions: DataFrame,
     Returns the versions that were loaded.
     """
     loaded = saved_table(newer_versions(spark, versions, table_dir), "merged_versions")
+    if loaded.isEmpty():
+        return loaded
     applied = rows_of_versions(landing, loaded)
     raw = to_raw(applied, instant_text("landed_at"), keep=("landing_file", "landed_at")).withColumnRenamed("landed_at", VERSION_COLUMN)
     replace_files(spark, raw, loaded, table_dir, buckets)
@@ -83,5 +85,7 @@ def load_versions(spark: SparkSession, landing: DataFrame, versions: DataFrame,
 
 
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged raw table: landing_file, then the raw-layer columns."""
-    return spark.read.parquet(table_dir).select("landing_file", *RAW_COLUMNS)
+    """The merged raw table: landing_file, then the raw-layer columns; no rows if nothing was loaded."""
+    columns = ("landing_file", *RAW_COLUMNS)
+    stored = stored_table(spark, table_dir)
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns)) if stored is None else stored.select(*columns)
