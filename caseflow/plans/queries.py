@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import instant_text
 from caseflow.functions.time import format_run_instant
-from caseflow.operators import approx, dashboard, landing_audit, learn, notifications, profile
+from caseflow.operators import approx, dashboard, landing_audit, learn, notifications, profile, star
 from caseflow.operators.layers import raw_at_landing, raw_at_run, to_raw, to_trusted
 from caseflow.operators.star import Star, build_star, denormalize, star_integrity, star_row_counts
 from caseflow.plans import conformed, daily_star, stages, upsert
@@ -95,22 +95,22 @@ def case_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_type(spark: SparkSession, folder: str) -> DataFrame:
     """Type dimension over T: distinct cleaned types, null included, keys in binary order."""
-    return star_of(spark, folder).dim_tipo
+    return star.dim_type(trusted_rows(spark, folder))
 
 
 def dim_agency(spark: SparkSession, folder: str) -> DataFrame:
     """Agency dimension over T: distinct cleaned agency names, case-sensitive, null included."""
-    return star_of(spark, folder).dim_orgao
+    return star.dim_agency(trusted_rows(spark, folder))
 
 
 def dim_safety(spark: SparkSession, folder: str) -> DataFrame:
     """Safety dimension over T: observed (prompt tag, response tag) pairs."""
-    return star_of(spark, folder).dim_safety
+    return star.dim_safety(trusted_rows(spark, folder))
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """Time dimension over T: one row per load instant with UTC calendar parts."""
-    return star_of(spark, folder).dim_tempo
+    return star.dim_time(trusted_rows(spark, folder))
 
 
 def star_denormalize(spark: SparkSession, folder: str) -> DataFrame:
