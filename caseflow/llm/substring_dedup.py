@@ -23,6 +23,7 @@ from caseflow.llm.scratch import free_name, saved, text_of
 LAST = 2**63 - 1  # order of rows without an id
 SHINGLE_WORDS = 2
 MOST_WINDOWS = 64  # in one piece
+LONG_WORD = 256  # bytes; longer words are hashed one by one
 #: Bytes of text that are cut at once; a longer text is cut on its own.
 TEXT_AT_ONCE = 1 << 20
 #: Words of pieces that a bucket should hold; a bucket with four times as many is split.
@@ -50,15 +51,16 @@ def _combined(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def _word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A hash of each word's bytes, the same wherever the word stands."""
-    longest = int((stops - starts).max())
-    if longest > 256:  # rare: one hash call for each word
-        view = data.tobytes()
-        return np.array([xxhash.xxh64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist())], "u8")
     total = np.zeros(len(starts), "u8")
-    open_ = np.arange(len(starts))
-    for i in range(longest):
-        open_ = open_[stops[open_] - starts[open_] > i]
-        total[open_] = total[open_] * _ROOT + data[starts[open_] + i] + np.uint64(1)
+    long_words = np.flatnonzero(stops - starts > LONG_WORD)
+    for i in long_words.tolist():
+        total[i] = xxhash.xxh64_intdigest(data[starts[i] : stops[i]].tobytes())
+    unread = np.flatnonzero(stops - starts <= LONG_WORD)
+    for i in range(LONG_WORD):
+        unread = unread[stops[unread] - starts[unread] > i]
+        if not len(unread):
+            break
+        total[unread] = total[unread] * _ROOT + data[starts[unread] + i] + np.uint64(1)
     return _mixed(total)
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.scratch import text_of
+from caseflow.llm.scratch import free_name, text_of
 
 #: Names of groups of people, by kind and language; within a kind any may take another's place.
 IDENTITY_TERMS = [
@@ -137,18 +137,19 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     model's cost does not grow with the data. Rows with a null id, text or label are left out.
     Options as in ``fit``.
     """
-    chosen = labels.where(F.col(id_column).isNotNull() & F.col(toxic).isNotNull()).select(F.col(id_column).alias("_id"), F.col(toxic).cast("int").alias("_toxic"))
-    chosen = chosen.orderBy(F.xxhash64("_id"), "_id", "_toxic").limit(most_rows)
+    key, label = free_name(docs, "_id"), free_name(docs, "_toxic")
+    chosen = labels.where(F.col(id_column).isNotNull() & F.col(toxic).isNotNull()).select(F.col(id_column).alias(key), F.col(toxic).cast("int").alias(label))
+    chosen = chosen.orderBy(F.xxhash64(key), key, label).limit(most_rows)
 
     @F.pandas_udf("array<long>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([np.array(sorted(word_features(t)), "i8") for t in texts], dtype=object)
 
-    rows = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("_id")).where(F.col(text).isNotNull())
-    found = rows.select("_toxic", features(text).alias("features")).toArrow()
+    rows = docs.join(F.broadcast(chosen), F.col(id_column) == F.col(key)).where(F.col(text).isNotNull())
+    found = rows.select(label, features(text).alias("features")).toArrow()
     texts = found["features"].combine_chunks()
     split = np.split(texts.values.to_numpy(), texts.offsets.to_numpy()[1:-1]) if len(texts) else []
-    return fit(split, found["_toxic"].to_numpy(), **options)
+    return fit(split, found[label].to_numpy(), **options)
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Column:

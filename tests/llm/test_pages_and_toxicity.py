@@ -62,7 +62,7 @@ def test_swaps_free_groups_from_their_context():
 
 def test_training_and_scoring_tables(spark):
     rows = list(made_up_texts(random.Random(2), 900))
-    docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows] + [(None, None, "x"), (5000, "", "x")], "doc_id long, text string, toxic string")
+    docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows] + [(None, None, "x"), (5000, "", "x")], "doc_id long, text string, _id string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows] + [(None, 1), (5000, None)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels.where("doc_id < 600"))
     found = docs.withColumn("score", toxicity.toxicity_score(docs, model)).join(labels, "doc_id", "left").select("doc_id", "score", labels.toxic).collect()
