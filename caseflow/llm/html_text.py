@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.scratch import free_name, text_of
+from caseflow.llm.scratch import free_name, saved, text_of
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -161,7 +161,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", te
     share one template.
     """
     host, articles, fixed = (free_name(pages, name) for name in ("_host", "_articles", "_fixed"))
-    templates = deduce_templates(pages, url, html).select(F.col("host").alias(host), F.col("articles").alias(articles), F.col("fixed").alias(fixed))
+    # Written first, so that the pages of a large host can be split in the join.
+    templates = saved(deduce_templates(pages, url, html), "templates").select(F.col("host").alias(host), F.col("articles").alias(articles), F.col("fixed").alias(fixed))
 
     @F.pandas_udf("string")
     def extract(htmls: pd.Series, articles: pd.Series, fixed: pd.Series) -> pd.Series:

@@ -75,7 +75,8 @@ def remove_repeated_runs(df: DataFrame, id_column: str = "doc_id", text: str = "
         "runs",
     )
     place = F.struct("id", "copy", F.col("at")[0].alias("at"))
-    firsts = runs.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("content", "first")
+    # Written first, so that a run which very many documents share can be split in the join.
+    firsts = saved(runs.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("content", "first"), "first_runs")
     later = (
         runs.join(firsts, "content")
         .where(place != F.col("first"))

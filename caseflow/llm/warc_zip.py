@@ -198,7 +198,8 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url:
     """
     payload = F.coalesce(html, F.lit("")).cast("binary")
     sized = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url).alias("url"), payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
-    firsts = sized.groupBy("sha1").agg(F.min("id").alias("first"))
+    # Written first, so that a payload which very many pages share can be split in the join.
+    firsts = saved(sized.groupBy("sha1").agg(F.min("id").alias("first")), "first_payloads")
     revisits = F.when((F.length("payload") >= least_shared_bytes) & ~F.col("id").eqNullSafe(F.col("first")), F.col("first"))
     typed = sized.join(firsts, "sha1").select("id", "url", "sha1", F.length("payload").alias("size"), revisits.alias("refers_to"), "payload")
     rows = typed.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
