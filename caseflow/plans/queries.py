@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import instant_text
 from caseflow.functions.time import format_run_instant
-from caseflow.operators import approx, dashboard, landing_audit, learn, notifications, profile, star
+from caseflow.operators import approx, dashboard, history, landing_audit, learn, notifications, profile, replies, star, summaries
 from caseflow.operators.layers import raw_at_landing, raw_at_run, to_raw, to_trusted
 from caseflow.operators.star import Star, build_star, denormalize, star_integrity, star_row_counts
 from caseflow.plans import conformed, daily_star, stages, upsert
@@ -469,6 +469,27 @@ def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def case_row_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write when each landed case row was valid over the rewrites of its file; returns that table."""
+    use_utc(spark)
+    path = posixpath.join(new_work_dir(spark, "case_history"), "history")
+    write_layer(history.case_row_history(tables.case_submissions(spark, folder)), path)
+    return read_layer(spark, path)
+
+
+# ---------------------------------------------------------------- replies
+
+
+def reply_template_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of agency replies that differ only in names and numbers."""
+    return replies.reply_template_groups(tables.read_table(spark, folder, "agency_replies"))
+
+
+def agency_backlog_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases without a reply per agency and load month, with the running total."""
+    return replies.agency_backlog_by_month(trusted_rows(spark, folder))
+
+
 # ---------------------------------------------------------------- notifications
 
 
@@ -524,6 +545,15 @@ def approx_distinct_agencies(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_distinct_agencies(trusted_rows(spark, folder))
 
 
+def distinct_agencies_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Write daily sketches of the agencies, then answer every range of months from them alone."""
+    path = posixpath.join(new_work_dir(spark, "agency_sketches"), "daily")
+    write_layer(summaries.daily_agency_sketches(trusted_rows(spark, folder)), path)
+    daily = read_layer(spark, path)
+    found = summaries.distinct_agencies(daily, summaries.month_periods(daily))
+    return found.select(F.col("from_day").alias("from_month"), F.trunc("to_day", "month").alias("to_month"), "tipo_manifestacao", "agencies_estimate")
+
+
 def approx_top_agencies(spark: SparkSession, folder: str) -> DataFrame:
     """Agencies with at least one percent of the named cases."""
     return approx.approx_top_agencies(trusted_rows(spark, folder))
