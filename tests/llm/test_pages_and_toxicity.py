@@ -1,6 +1,7 @@
 """Main text of made-up pages, and a classifier fitted to made-up labelled texts."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -38,6 +39,24 @@ def test_classes_share_occurrence_vectors(spark):
     assert sorted(classes) == [["body", "body>h1", "body>ul"], ["body>hr", "body>ul>li"]]
 
 
+def test_classes_decide_which_articles_and_texts_are_main(spark):
+    """Made-up hosts: comments marked as articles vary in number; a list names the open page beside fixed entries."""
+    comments = lambda i: "".join(f"<article><p>Comment {i} {n}</article>" for n in range(i % 4))
+    story = "<body><div><article class=story><p>Story {0}</article></div><section>{1}</section>"
+    entries = "<body><ul><li>Start<li>Story {0}<li>Imprint</ul>"
+    rows = [(i, f"http://a.example/{i}", story.format(i, comments(i))) for i in range(8)] + [(i, f"http://b.example/{i}", entries.format(i)) for i in range(8, 12)]
+    rows += [rows[3], rows[3]]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 14 and all(r.main_text == f"Story {r.page_id}" for r in found)
+
+
+def test_long_broken_pages_take_seconds():
+    started = time.monotonic()
+    for page in ("<a " * 350_000, "<div>" * 200_000 + "deep", "<div>" * 100_000 + "</p>" * 100_000 + "deep", '<a ">" ' * 150_000):
+        assert html_text.main_text(page, [], set()).endswith(("<a", "deep", '">"', '"'))
+    assert time.monotonic() - started < 20
+
+
 def made_up_texts(rng, rows):
     """Insults make a text toxic; one group is named mostly beside insults."""
     words = [f"w{i}" for i in range(300)]
