@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import instant_text
 from caseflow.functions.time import format_run_instant
-from caseflow.operators import approx, dashboard, history, landing_audit, learn, notifications, profile, replies, star, summaries
+from caseflow.operators import approx, dashboard, history, landing_audit, learn, notifications, profile, replies, shifts, star, summaries
 from caseflow.operators.layers import raw_at_landing, raw_at_run, to_raw, to_trusted
 from caseflow.operators.star import Star, build_star, denormalize, star_integrity, star_row_counts
 from caseflow.plans import conformed, daily_star, stages, upsert
@@ -32,7 +32,7 @@ from caseflow.session import new_work_dir, use_utc
 from caseflow.sources import catalog, csv_bytes, tables
 from caseflow.sources import landing as landing_source
 from caseflow.sources.layers import read_json_document, read_layer, read_star, write_json_document, write_layer, write_star
-from caseflow.streaming import announced
+from caseflow.streaming import announced, bursts
 from caseflow.streaming import ingest as stream_ingest
 from caseflow.streaming import notifications as notification_stream
 
@@ -490,6 +490,11 @@ def agency_backlog_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return replies.agency_backlog_by_month(trusted_rows(spark, folder))
 
 
+def volume_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from which an agency lastingly receives or answers more or fewer cases."""
+    return shifts.volume_shifts(trusted_rows(spark, folder), tables.read_table(spark, folder, "agency_replies"))
+
+
 # ---------------------------------------------------------------- notifications
 
 
@@ -537,6 +542,19 @@ def event_driven_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.read_upserted(spark, table)
 
 
+def arrival_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the notifications and report each burst of new files when it is over, the last one after a quiet hour."""
+    use_utc(spark)
+    root = new_work_dir(spark, "arrival_bursts")
+    ticks, out, checkpoint = (posixpath.join(root, name) for name in ("ticks", "bursts", "_checkpoint"))
+    source = posixpath.join(folder, "arrival_events.parquet")
+    latest = tables.arrival_events(spark, folder).agg(F.max(F.unix_micros("delivered_at"))).first()[0] or 0
+    for instant in (0, latest + 2 * 3_600_000_000):
+        bursts.mark_time(spark, ticks, F.timestamp_micros(F.lit(instant)))
+        stream_ingest.run_to_end(bursts.start_burst_reports(spark, source, ticks, out, checkpoint))
+    return bursts.reported_bursts(spark, out)
+
+
 # ---------------------------------------------------------------- approximate and models
 
 
