@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import instant_text
 from caseflow.functions.time import format_run_instant
-from caseflow.operators import approx, dashboard, history, landing_audit, learn, notifications, profile, replies, shifts, star, summaries
+from caseflow.operators import approx, dashboard, history, landing_audit, learn, notifications, precedents, profile, replies, shifts, star, summaries
 from caseflow.operators.layers import raw_at_landing, raw_at_run, to_raw, to_trusted
 from caseflow.operators.star import Star, build_star, denormalize, star_integrity, star_row_counts
-from caseflow.plans import conformed, daily_star, stages, upsert
+from caseflow.plans import checked_star, conformed, daily_star, release, stages, upsert
 from caseflow.session import new_work_dir, use_utc
 from caseflow.sources import catalog, csv_bytes, tables
 from caseflow.sources import landing as landing_source
@@ -357,6 +357,16 @@ def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
     return daily_star.stored_cases(spark, root)
 
 
+def audited_star_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Check each day's files and publish the star of the good days; returns the verdict on every day."""
+    return checked_star.publish_checked_days(spark, tables.case_submissions(spark, folder), new_work_dir(spark, "checked_star"))
+
+
+def public_case_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the public case counts, without combinations so rare that they single out a citizen."""
+    return release.release_case_counts(spark, trusted_rows(spark, folder), new_work_dir(spark, "public_release"))
+
+
 def conformed_star(spark: SparkSession, folder: str) -> DataFrame:
     """Star with one member for each real type and agency, written with its name mappings;
     returns the stored cases with their merged names."""
@@ -485,6 +495,11 @@ def reply_template_groups(spark: SparkSession, folder: str) -> DataFrame:
     return replies.reply_template_groups(tables.read_table(spark, folder, "agency_replies"))
 
 
+def reply_precedents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each unanswered letter, the agency's replies to the three most similar letters on the subject."""
+    return precedents.reply_precedents(trusted_rows(spark, folder))
+
+
 def agency_backlog_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Cases without a reply per agency and load month, with the running total."""
     return replies.agency_backlog_by_month(trusted_rows(spark, folder))
