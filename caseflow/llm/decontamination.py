@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.scratch import text_of
+from caseflow.llm.scratch import saved, text_of
 
 #: Bytes that separate words (all of ASCII but letters and digits) become spaces, A-Z lower case.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -136,7 +136,7 @@ def _count_in(docs: DataFrame, windows: Windows, text: str) -> dict[tuple[bytes,
     return {names[shingle]: times for shingle, times in rows}
 
 
-def benchmark_spans(
+def with_benchmark_spans(
     docs: DataFrame,
     benchmark: DataFrame,
     text: str = "text",
@@ -145,20 +145,26 @@ def benchmark_spans(
     window_words: int = 13,
     shingle_words: int = 5,
     block_bytes: int = 64_000_000,
-) -> Column:
-    """A column for ``docs``: where each benchmark item's windows lie in the whole text.
+) -> DataFrame:
+    """Add the column benchmark_spans: where each benchmark item's windows lie in the whole text.
 
     Each entry has an item_id (a whole number) and word positions start (included) and stop
     (excluded). Windows are ``window_words`` consecutive words; an item of fewer is one
     window. A null text has no words; items with a null id or text are left out.
 
     The benchmark goes through the driver in blocks of ``block_bytes``; each block is sent
-    to the executors and compared with all documents, which are never shuffled.
+    to the executors and compared with all documents, which are never shuffled. Documents
+    with the spans of one block are written to the shared folder before the next block is
+    sent, so that executors hold one block at a time, however large the benchmark is.
     """
-    found = F.array().cast(HITS)
+    found, sent = docs.withColumn("benchmark_spans", F.array().cast(HITS)), None
     for windows in _blocks(benchmark, item_id, item_text, window_words, shingle_words, block_bytes):
+        if sent is not None:
+            found = saved(found, "benchmark_spans")
+            sent.unpersist()
         windows.order_by_rarity(_count_in(docs, windows, text))
-        found = F.concat(found, _span_finder(docs.sparkSession.sparkContext.broadcast(windows))(text_of(text)))
+        sent = docs.sparkSession.sparkContext.broadcast(windows)
+        found = found.withColumn("benchmark_spans", F.concat("benchmark_spans", _span_finder(sent)(text_of(text))))
     return found
 
 
@@ -186,8 +192,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     """Add benchmark_spans, n_words, n_hit and contaminated to every document.
 
     A document is contaminated if benchmark windows cover at least ``least_share`` of its
-    words. Columns of these names are replaced; options as in ``benchmark_spans``.
+    words. Columns of these names are replaced; options as in ``with_benchmark_spans``.
     """
-    found = docs.withColumn("benchmark_spans", benchmark_spans(docs, benchmark, text, **options))
+    found = with_benchmark_spans(docs, benchmark, text, **options)
     found = found.withColumn("n_words", word_count(text).cast("long")).withColumn("n_hit", words_hit(F.col("benchmark_spans")).cast("long"))
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= least_share * F.col("n_words")))
