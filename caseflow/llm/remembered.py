@@ -29,6 +29,3 @@ class Remembered(dict):
                 self.older = dict(self)
                 self.clear()
             self[key] = value
-
-    def knows(self, key: str) -> bool:
-        return key in self or key in self.older

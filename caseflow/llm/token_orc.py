@@ -8,14 +8,15 @@ stripes without a document that it asks for.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,10 +24,6 @@ from tokenizers import Tokenizer
 from caseflow.llm.remembered import Remembered
 from caseflow.llm.scratch import text_of
 
-#: All characters with the Unicode property White_Space.
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-
-SEPARATORS = re.compile("[\x1c-\x1f]")
 PUNCTUATION = ".,;:!?#*$%&|"
 TEXTS_AT_A_TIME = 500
 
@@ -39,24 +36,31 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 
+
 class WordTokenizer:
     """A tokenizer for lower-cased words that drops white space, with a memory of words.
 
     Such a tokenizer sees each word only by itself, and its letters apart from punctuation
-    behind them. Words are cut there and looked up; the tokenizer encodes those that are
-    new. Ids are packed as little-endian signed 32-bit numbers.
+    behind them. Words are cut there and looked up, each once for a group of texts. The
+    tokenizer's model encodes new words of common letters directly, as normalizing and
+    cutting would leave them whole; all others pass through the whole tokenizer. Its only
+    added tokens are special ones. Ids are packed as little-endian signed 32-bit numbers.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.tokenizer, self.words = tokenizer, Remembered(self._encode_word)
-        vocabulary = tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.tokenizer, self.model, self.words = tokenizer, tokenizer.model, Remembered(self._encode_word)
+        cut = tokenizer.pre_tokenizer.pre_tokenize_str
+        latin_greek_cyrillic = [c for c in map(chr, range(0x530)) if c.isalpha()]
+        self.letters = {c for c in latin_greek_cyrillic if tokenizer.normalizer.normalize_str(c) == c and len(cut(f"a{c}a")) == 1}
+        self.spelling = {ord(c): cut(c)[0][0] for c in self.letters}  # a model may know letters by their bytes
 
     def _encode_word(self, word: str) -> bytes:
+        if self.letters.issuperset(word):
+            ids = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+            return pack(f"<{len(ids)}i", *ids)
         stem = word.rstrip(PUNCTUATION)
-        if stem != word and stem.lower()[-1:].isalpha():
+        if stem != word and stem.lower()[-1:].isalpha() and is_normalized("NFC", stem):  # else it may end in a mark
             return self.words[stem] + self.words[word[len(stem) :]]
         lower = word.lower()
         if lower != word and (word.isascii() or lower.isalpha() and "\u03a3" not in word):  # a last sigma has a form of its own
@@ -64,27 +68,18 @@ class WordTokenizer:
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return pack(f"<{len(ids)}i", *ids)
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode all new words of letters together, and cut the ids where a word ends."""
-        stems = {word.rstrip(PUNCTUATION).lower() for word in words if not self.words.knows(word)}
-        new = [stem for stem in stems if stem.isalpha() and not self.words.knows(stem)]
-        if new:
-            ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<i4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(new):  # otherwise each is encoded when it is looked up
-                packed, start = ids.tobytes(), 0
-                for word, end in zip(new, (4 * ends).tolist()):
-                    self.words.remember(word, packed[start:end])
-                    start = end
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The packed ids of each text."""
-        for first in range(0, len(texts), TEXTS_AT_A_TIME):
-            # str.split also cuts at four control characters that are not white space in Unicode
-            split = [WHITE_SPACE.split(t) if SEPARATORS.search(t) else t.split() for t in texts[first : first + TEXTS_AT_A_TIME]]
-            self._learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self.words.__getitem__, words))
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of each text, then ``end_id``."""
+        words = pc.ascii_split_whitespace(texts)  # the tokenizer drops all other white space
+        coded = words.flatten().dictionary_encode()
+        packed = [self.words[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        ids = _lists(np.cumsum([0, *map(len, packed)]) // 4, np.frombuffer(b"".join(packed), "<i4")).take(coded.indices)
+        ends = ids.offsets.take(words.offsets).to_numpy()
+        return _lists(ends + np.arange(len(ends)), np.insert(ids.values.to_numpy(), ends[1:], end_id))
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -98,12 +93,11 @@ def tokenize(df: DataFrame, id_column: str, text: str, tokenizer_file: str, end_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if content.value not in _tokenizers:  # one for each vocabulary and Python worker
             _tokenizers[content.value] = WordTokenizer(Tokenizer.from_str(content.value))
-        tokenizer, end = _tokenizers[content.value], pack("<i", end_id)
         for batch in batches:
-            packed = [ids + end for ids in tokenizer.encode(batch["text"].to_pylist())]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
+            for first in range(0, batch.num_rows, TEXTS_AT_A_TIME):
+                rows = batch.slice(first, TEXTS_AT_A_TIME)
+                ids = _tokenizers[content.value].encode(rows["text"], end_id)
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "ids"])
 
     return df.select(F.col(id_column).cast("long").alias("doc_id"), text_of(text).alias("text")).mapInArrow(encode, "doc_id long, ids array<int>")
 

@@ -6,6 +6,7 @@ import zipfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.orc as orc
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,26 @@ def test_token_files_give_back_the_tokenizer_ids(spark):
     assert sum(order, []) == list(range(len(texts)))
 
 
+def test_new_words_of_letters_skip_normalizing_and_cutting():
+    """They make up nearly all new words, and passing them through the whole tokenizer takes several times as long."""
+    tokenizers = pytest.importorskip("tokenizers")
+    whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole.encode_special_tokens = True
+    passed = []
+
+    class Watched:
+        normalizer, pre_tokenizer, model = whole.normalizer, whole.pre_tokenizer, whole.model
+
+        def encode(self, text, **more):
+            passed.append(text)
+            return whole.encode(text, **more)
+
+    text = "Unhabitten ñandúes, ΩΜΈΓΑ Жёлтый. unhabitten H\u0331a 7\u2003ΑΣ \u0958. 7\u2003ΑΣ"
+    found = token_orc.WordTokenizer(Watched()).encode(pa.array([text, ""]), end_id=2)
+    assert found.to_pylist() == [[*whole.encode(text, add_special_tokens=False).ids, 2], [2]]
+    assert passed == [",", ".", "H\u0331a", "7\u2003ΑΣ", "\u0958."]
+
+
 def test_zip64_directory(tmp_path, monkeypatch):
     """Low limits make the zip module write 64-bit entries for small members."""
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
