@@ -62,6 +62,7 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     token_orc.write_token_ids(read_table(spark, folder, "documents"), path, tokenizer, end_id=2)
     tokens = token_orc.read_token_ids(spark, path)
     summed = tokens.select("doc_id", "part", F.size("ids").cast("long").alias("n_tokens"), token_orc.ids_crc32(F.col("ids")).alias("ids_crc32"))
+    summed = saved(summed, "token_counts")  # so that the files are read once
     return token_orc.with_starts(summed).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

@@ -20,12 +20,9 @@ class Remembered(dict):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-        self.remember(key, value)
-        return value
-
-    def remember(self, key: str, value: bytes) -> None:
         if len(key) <= self.longest_key:
             if len(self) >= self.limit:
                 self.older = dict(self)
                 self.clear()
             self[key] = value
+        return value

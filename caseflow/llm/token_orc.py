@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 from struct import pack
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +25,7 @@ from caseflow.llm.remembered import Remembered
 from caseflow.llm.scratch import text_of
 
 PUNCTUATION = ".,;:!?#*$%&|"
-TEXTS_AT_A_TIME = 500
+TEXT_AT_ONCE = 4 << 20  # bytes of text whose words are looked up together
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -41,9 +41,9 @@ class WordTokenizer:
     """A tokenizer for lower-cased words that drops white space, with a memory of words.
 
     Such a tokenizer sees each word only by itself, and its letters apart from punctuation
-    behind them. Words are cut there and looked up, each once for a group of texts. The
-    tokenizer's model encodes new words of common letters directly, as normalizing and
-    cutting would leave them whole; all others pass through the whole tokenizer. Its only
+    behind them. Texts are cut there and their words looked up, each once for a group of
+    texts. The tokenizer's model encodes new words of common letters directly, as normalizing
+    and cutting would leave them whole; all others pass through the whole tokenizer. Its only
     added tokens are special ones. Ids are packed as little-endian signed 32-bit numbers.
     """
 
@@ -54,6 +54,8 @@ class WordTokenizer:
         latin_greek_cyrillic = [c for c in map(chr, range(0x530)) if c.isalpha()]
         self.letters = {c for c in latin_greek_cyrillic if tokenizer.normalizer.normalize_str(c) == c and len(cut(f"a{c}a")) == 1}
         self.spelling = {ord(c): cut(c)[0][0] for c in self.letters}  # a model may know letters by their bytes
+        any_case = "".join(c for c in latin_greek_cyrillic if tokenizer.normalizer.normalize_str(c) in self.letters)
+        self.letter_and_mark = f"([{any_case}])([{PUNCTUATION}])"
 
     def _encode_word(self, word: str) -> bytes:
         if self.letters.issuperset(word):
@@ -70,7 +72,8 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, then ``end_id``."""
-        words = pc.ascii_split_whitespace(texts)  # the tokenizer drops all other white space
+        apart = pc.replace_substring_regex(texts, self.letter_and_mark, r"\1 \2")
+        words = pc.ascii_split_whitespace(apart)  # the tokenizer drops all other white space
         coded = words.flatten().dictionary_encode()
         packed = [self.words[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
         ids = _lists(np.cumsum([0, *map(len, packed)]) // 4, np.frombuffer(b"".join(packed), "<i4")).take(coded.indices)
@@ -94,8 +97,10 @@ def tokenize(df: DataFrame, id_column: str, text: str, tokenizer_file: str, end_
         if content.value not in _tokenizers:  # one for each vocabulary and Python worker
             _tokenizers[content.value] = WordTokenizer(Tokenizer.from_str(content.value))
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_AT_A_TIME):
-                rows = batch.slice(first, TEXTS_AT_A_TIME)
+            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype="i8")
+            cuts = [0, *(np.flatnonzero(np.diff(sizes // TEXT_AT_ONCE)) + 1).tolist(), batch.num_rows]
+            for first, end in pairwise(cuts):
+                rows = batch.slice(first, end - first)
                 ids = _tokenizers[content.value].encode(rows["text"], end_id)
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "ids"])
 
@@ -137,8 +142,10 @@ def with_starts(tokens: DataFrame) -> DataFrame:
 def ids_crc32(ids: Column) -> Column:
     """The unsigned CRC-32 of token ids as little-endian unsigned 32-bit numbers."""
 
-    @F.pandas_udf("long")
-    def crc32(lists: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(x, "<i4").tobytes()) for x in lists], dtype="int64")
+    @F.arrow_udf("long")
+    def crc32(lists: pa.Array) -> pa.Array:
+        data = memoryview(lists.values.to_numpy().astype("<i4")).cast("B")
+        ends = (lists.offsets.to_numpy().astype("i8") * 4).tolist()
+        return pa.array([zlib.crc32(data[start:end]) for start, end in pairwise(ends)], pa.int64())
 
     return crc32(ids)

@@ -96,6 +96,19 @@ def test_new_words_of_letters_skip_normalizing_and_cutting():
     assert passed == [",", ".", "H\u0331a", "7\u2003ΑΣ", "\u0958."]
 
 
+def test_a_word_is_looked_up_once_whatever_marks_follow():
+    tokenizers = pytest.importorskip("tokenizers")
+    whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = token_orc.WordTokenizer(whole)
+    texts = [
+        "zorbel zorbel, zorbel. zorbel; zorbel!?",
+        "it's. o's,'s x'.s <|endoftext|>. a.b,c 3.5% \u0130. H\u0331. \u0958. \u1e96, \u03a3\u03b1\u03a3. \u00c9t\u00e9, e\u0301. a.\u0301 b=\u0338.",
+    ]
+    expected = [[*whole.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    assert words.encode(pa.array(texts), end_id=2).to_pylist() == expected
+    assert [word for word in words.words if "zorbel" in word] == ["zorbel"]
+
+
 def test_zip64_directory(tmp_path, monkeypatch):
     """Low limits make the zip module write 64-bit entries for small members."""
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
