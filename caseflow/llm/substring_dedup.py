@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ TEXT_AT_ONCE = 1 << 20
 BUCKET_WORDS = 500_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_ROOT = np.uint64(0x100000001B3)
+_WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -51,17 +53,19 @@ def _combined(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def _word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A hash of each word's bytes, the same wherever the word stands."""
-    total = np.zeros(len(starts), "u8")
-    long_words = np.flatnonzero(stops - starts > LONG_WORD)
-    for i in long_words.tolist():
+    length = stops - starts
+    total = length.astype("u8")
+    for i in np.flatnonzero(length > LONG_WORD).tolist():
         total[i] = xxhash.xxh64_intdigest(data[starts[i] : stops[i]].tobytes())
-    unread = np.flatnonzero(stops - starts <= LONG_WORD)
-    for i in range(LONG_WORD):
-        unread = unread[stops[unread] - starts[unread] > i]
+    eight = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, "u1")), strides=(1,))  # the bytes from each place on
+    unread = np.flatnonzero(length <= LONG_WORD)
+    for i in range(0, LONG_WORD, 8):
+        unread = unread[length[unread] > i]
         if not len(unread):
             break
-        total[unread] = total[unread] * _ROOT + data[starts[unread] + i] + np.uint64(1)
-    return _mixed(total)
+        others = 64 - 8 * np.minimum(length[unread] - i, 8).astype("u8")  # bits of later words
+        total[unread] = _mixed(total[unread] * _ODD + (eight[starts[unread] + i] << others))
+    return total
 
 
 @dataclass
@@ -72,7 +76,7 @@ class Pieces:
     word: np.ndarray  # first word, counted within its text
     windows: np.ndarray
     bucket: np.ndarray
-    line: bytes  # all words, joined by one space
+    line: bytes  # all words, each with one space behind it
     start: np.ndarray  # first byte in ``line``
     stop: np.ndarray
 
@@ -87,16 +91,17 @@ def cut(texts: list[bytes], window: int, buckets: int, split: np.ndarray) -> Pie
     ``split`` each window is a piece and its own hash, not its minimiser, deals it to a
     bucket from ``buckets`` up.
     """
-    split_texts = [t.split() for t in texts]
-    kept = [i for i, words in enumerate(split_texts) if len(words) >= window]
-    if not kept:
+    data = np.frombuffer(b" ".join([*texts, b""]), "u1")
+    white = _WHITE[data]
+    after_white = np.append(True, white[:-1])
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    lengths = np.diff(np.searchsorted(np.flatnonzero(after_white & ~white), ends), prepend=0)
+    if lengths.max(initial=0) < window:
         return None
-    lengths = np.array([len(split_texts[i]) for i in kept])
-    line = b" ".join([b" ".join(split_texts[i]) for i in kept])
-    data = np.frombuffer(line, "u1")
-    gaps = np.flatnonzero(data == 32)
-    starts, stops = np.concatenate(([0], gaps + 1)), np.concatenate((gaps, [len(data)]))
-    of_text, first_word = np.repeat(np.arange(len(kept)), lengths), np.repeat(np.cumsum(lengths) - lengths, lengths)
+    data = np.where(white, np.uint8(32), data)[~(white & after_white)]  # one space behind each word
+    stops = np.flatnonzero(data == 32)
+    starts = np.append(0, stops[:-1] + 1)
+    of_text, first_word = np.repeat(np.arange(len(texts)), lengths), np.repeat(np.cumsum(lengths) - lengths, lengths)
     hashes = _word_hashes(data, starts, stops)
 
     count = len(starts) - window + 1
@@ -120,7 +125,7 @@ def cut(texts: list[bytes], window: int, buckets: int, split: np.ndarray) -> Pie
     first = np.flatnonzero((place % MOST_WINDOWS == 0) & inside)
     ends = np.append(np.flatnonzero((place % MOST_WINDOWS == 0) | ~inside), count)
     windows = ends[np.searchsorted(ends, first, side="right")] - first
-    return Pieces(np.array(kept)[of_text[first]], first - first_word[first], windows, bucket[first], line, starts[first], stops[first + windows + window - 2])
+    return Pieces(of_text[first], first - first_word[first], windows, bucket[first], data.tobytes(), starts[first], stops[first + windows + window - 2])
 
 
 def _sections(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
@@ -141,14 +146,13 @@ def first_ids(strings: list[bytes], ids: np.ndarray, window: int) -> np.ndarray:
     Words become exact numbers and windows are sorted by a hash of theirs; neighbours with
     equal hashes are compared word by word.
     """
-    words = b" ".join(strings).split()
-    numbers, _ = pd.factorize(np.array(words, dtype=object))
-    lengths = np.array([s.count(b" ") + 1 for s in strings])
-    of_string = np.repeat(np.arange(len(strings)), lengths)
-    count = len(words) - window + 1
+    words = pc.split_pattern(pa.array(strings, pa.large_binary()).cast(pa.large_string()), " ")
+    numbers = words.flatten().dictionary_encode().indices.to_numpy()
+    of_string = np.repeat(np.arange(len(strings)), np.diff(words.offsets.to_numpy()))
+    count = len(numbers) - window + 1
     places = np.flatnonzero(of_string[:count] == of_string[window - 1 :])
     hashes = _combined(_mixed(numbers.astype("u8") + _ODD), window)[places]
-    order = np.argsort(hashes, kind="stable")
+    order = np.argsort(hashes)
     places_in_order, in_order = places[order], hashes[order]
     same = np.flatnonzero(in_order[1:] == in_order[:-1])
     differs = np.zeros(len(same), bool)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -147,3 +148,33 @@ def test_windows_with_equal_hashes_are_told_apart(monkeypatch):
     monkeypatch.setattr(substring_dedup, "_combined", lambda hashes, length: np.zeros(len(hashes) - length + 1, "u8"))
     found = substring_dedup.first_ids([b"a b c", b"b c d", b"a b c e"], np.array([5, 4, 3]), 3)
     assert found.tolist() == [3, 4, 3, 3]
+
+
+def test_a_window_meets_its_copies_wherever_it_stands():
+    phrase = b"short abcdefgh abcdefghi \xe6\xbc\xa2\xe5\xad\x97\x1cnot-white abcdefghabcdefghx"
+    texts = [phrase, b"one\t\n two " + phrase.replace(b" ", b" \r\n"), b"", b"a b", phrase + b" three"]
+    pieces = substring_dedup.cut(texts, 5, 1000, np.array([], "i8"))
+    windows = {}
+    for text, word, bucket, piece in zip(pieces.text.tolist(), pieces.word.tolist(), pieces.bucket.tolist(), pieces.strings()):
+        words = piece.split(b" ")
+        for i in range(len(words) - 4):
+            windows.setdefault(b" ".join(words[i : i + 5]), []).append((text, word + i, bucket))
+    assert [found[:2] for found in windows[phrase]] == [(0, 0), (1, 2), (4, 0)]
+    assert len({found[2] for found in windows[phrase]}) == 1
+
+
+def test_windows_are_matched_faster_than_their_words_are_sorted():
+    """Matching windows is most of the work, and numbering their words one by one would double it."""
+    rows = np.random.default_rng(1).zipf(1.2, (20_000, 18)).clip(max=10**9).tolist()
+    strings = [b" ".join(b"%x" % word for word in row) for row in rows]
+
+    def seconds(work):
+        times = []
+        for _ in range(5):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    matching = seconds(lambda: substring_dedup.first_ids(strings, np.arange(len(strings)), 13))
+    assert matching < 0.65 * seconds(lambda: sorted(b" ".join(strings).split()))
